@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import recommend_jobs
+from . import pair_jobs, recommend_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,4 +17,13 @@ JOBS: dict[str, Job] = {
     "request_candidates": recommend_jobs.request_candidates,
     "best_score_per_user": recommend_jobs.best_score_per_user,
     "rank_pairs": recommend_jobs.rank_pairs,
+    "lsh_bucket": pair_jobs.lsh_bucket,
+    "bucket_occupancy": pair_jobs.bucket_occupancy,
+    "distinct_buckets": pair_jobs.distinct_buckets,
+    "choose_lsh_bits": pair_jobs.choose_lsh_bits,
+    "one_shot_pairs": pair_jobs.one_shot_pairs,
+    "within_batch_pairs": pair_jobs.within_batch_pairs,
+    "touched_history": pair_jobs.touched_history,
+    "history_pairs": pair_jobs.history_pairs,
+    "history_pairs_touched": pair_jobs.history_pairs_touched,
 }
