@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import pair_jobs, recommend_jobs
+from . import feed_jobs, ingest_jobs, pair_jobs, recommend_jobs, store_jobs, topic_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -26,4 +26,18 @@ JOBS: dict[str, Job] = {
     "touched_history": pair_jobs.touched_history,
     "history_pairs": pair_jobs.history_pairs,
     "history_pairs_touched": pair_jobs.history_pairs_touched,
+    "clean_post_text": ingest_jobs.clean_post_text,
+    "encode_posts": ingest_jobs.encode_posts,
+    "ingest_post_dump": ingest_jobs.ingest_post_dump,
+    "decode_post_messages": topic_jobs.decode_post_messages,
+    "post_message_rejects": topic_jobs.post_message_rejects,
+    "read_feed": feed_jobs.read_feed,
+    "list_authors": feed_jobs.list_authors,
+    "author_timelines": feed_jobs.author_timelines,
+    "feed_candidates": feed_jobs.feed_candidates,
+    "dedup_likes": feed_jobs.dedup_likes,
+    "resolve_likes": feed_jobs.resolve_likes,
+    "upsert_posts": store_jobs.upsert_posts,
+    "lookup_posts": store_jobs.lookup_posts,
+    "compact_pair_log": store_jobs.compact_pair_log,
 }
