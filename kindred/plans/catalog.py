@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import feed_jobs, ingest_jobs, pair_jobs, recommend_jobs, store_jobs, topic_jobs
+from . import feed_jobs, ingest_jobs, pair_jobs, recommend_jobs, store_jobs, topic_jobs, vector_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "request_candidates": recommend_jobs.request_candidates,
     "best_score_per_user": recommend_jobs.best_score_per_user,
     "rank_pairs": recommend_jobs.rank_pairs,
+    "recommend_from_embeddings": recommend_jobs.recommend_from_embeddings,
     "lsh_bucket": pair_jobs.lsh_bucket,
     "bucket_occupancy": pair_jobs.bucket_occupancy,
     "distinct_buckets": pair_jobs.distinct_buckets,
@@ -40,4 +41,15 @@ JOBS: dict[str, Job] = {
     "upsert_posts": store_jobs.upsert_posts,
     "lookup_posts": store_jobs.lookup_posts,
     "compact_pair_log": store_jobs.compact_pair_log,
+    "normalize_vectors": vector_jobs.normalize_vectors,
+    "check_vectors": vector_jobs.check_vectors,
+    "author_profile_vectors": vector_jobs.author_profile_vectors,
+    "vector_table_append": vector_jobs.vector_table_append,
+    "knn_l2": vector_jobs.knn_l2,
+    "exact_similar_pairs": vector_jobs.exact_similar_pairs,
+    "approx_similar_pairs": vector_jobs.approx_similar_pairs,
+    "lsh_recall": vector_jobs.lsh_recall,
+    "multi_table_lsh_pairs": vector_jobs.multi_table_lsh_pairs,
+    "score_pairs": vector_jobs.score_pairs,
+    "similar_authors": vector_jobs.similar_authors,
 }

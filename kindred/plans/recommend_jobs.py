@@ -54,3 +54,14 @@ def rank_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rank_pairs(
         read_table(spark, tables_dir, "recommend_requests"), read_table(spark, tables_dir, "pair_log")
     )
+
+
+def recommend_from_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end: pair all posts by bucket key from their vectors, then rank
+    authors for each viewer's last liked feed post."""
+    from ..operators import lsh
+    from ..operators import pairs as P
+
+    keyed = lsh.keyed_posts(read_table(spark, tables_dir, "post_embeddings"), read_table(spark, tables_dir, "hash_planes"))
+    pairs = P.one_shot_pairs(keyed)
+    return R.recommend_for_viewers(_seeds(spark, tables_dir), pairs)

@@ -43,3 +43,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/kindred/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared work root if it has no folder yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    d = f"{work_root(spark)}/kindred/rdd-checkpoints"
+    sc.setCheckpointDir(d)
+    return d
