@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import feed_jobs, ingest_jobs, pair_jobs, recommend_jobs, store_jobs, topic_jobs, vector_jobs
+from . import feed_jobs, ingest_jobs, pair_jobs, recommend_jobs, store_jobs, stream_jobs, topic_jobs, vector_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,4 +52,12 @@ JOBS: dict[str, Job] = {
     "multi_table_lsh_pairs": vector_jobs.multi_table_lsh_pairs,
     "score_pairs": vector_jobs.score_pairs,
     "similar_authors": vector_jobs.similar_authors,
+    "raw_message_archive": stream_jobs.raw_message_archive,
+    "dedup_post_stream": stream_jobs.dedup_post_stream,
+    "enrich_post_stream": stream_jobs.enrich_post_stream,
+    "similarity_stream": stream_jobs.similarity_stream,
+    "similarity_stream_touched": stream_jobs.similarity_stream_touched,
+    "follow_feed": stream_jobs.follow_feed,
+    "dedup_like_stream": stream_jobs.dedup_like_stream,
+    "like_stream_recommendations": stream_jobs.like_stream_recommendations,
 }
