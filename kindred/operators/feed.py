@@ -68,3 +68,49 @@ def feed_candidates(feed: DataFrame, like_events: DataFrame) -> DataFrame:
         n_liked.alias("n_liked"),
         n_own.alias("n_own"),
     )
+
+
+def build_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, size: int = FEED_SIZE) -> DataFrame:
+    """Up to ``size`` random candidate posts per viewer: ``viewer_id, slot, post_id``.
+
+    Feed posts are put in one seeded random order (a hash of the draw seed
+    and the post id, numbered densely 0..n-1 without a global sort task).
+    Each viewer starts at a seeded random offset in that cyclic order and
+    takes the first ``size`` posts they neither wrote nor liked.  A random
+    permutation restricted to a viewer's candidates is still uniform, so
+    each feed is a uniform draw without replacement; only ``size`` plus the
+    viewer's own exclusions positions are ever looked at, so the work is
+    linear in viewers and likes, never viewers x posts.  The same draw seed
+    gives the same feeds on any partitioning; a new seed is a refresh.
+    """
+    from .vectors import dense_index
+
+    posts = feed.select("post_id", "user_id")
+    n_posts = posts.count()
+    spark = feed.sparkSession
+    if n_posts == 0:
+        return spark.createDataFrame([], "viewer_id string, slot int, post_id bigint")
+    order = posts.withColumn("__h", F.xxhash64(F.lit(draw_seed), F.col("post_id")))
+    ranked = dense_index(order, ["__h", "post_id"], "pos").select("pos", "post_id", "user_id")
+
+    likes = like_events.where(F.col("viewer_id").isNotNull() & F.col("post_id").isNotNull())
+    liked = likes.select("viewer_id", "post_id").distinct().join(posts.select("post_id"), "post_id", "left_semi")
+    n_liked = liked.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("n_liked"))
+    n_own = posts.groupBy(F.col("user_id").alias("viewer_id")).agg(F.count(F.lit(1)).alias("n_own"))
+    viewers = _viewers(like_events).join(n_liked, "viewer_id", "left").join(n_own, "viewer_id", "left")
+    span = F.least(
+        F.lit(n_posts),
+        F.lit(size) + F.coalesce(F.col("n_liked"), F.lit(0)) + F.coalesce(F.col("n_own"), F.lit(0)),
+    )
+    start = F.pmod(F.xxhash64(F.lit(draw_seed), F.lit("viewer"), F.col("viewer_id")), F.lit(n_posts))
+    walk = viewers.select(
+        "viewer_id", start.alias("__start"), F.explode(F.sequence(F.lit(0), span - 1)).alias("step")
+    ).select("viewer_id", "step", F.pmod(F.col("__start") + F.col("step"), F.lit(n_posts)).alias("pos"))
+    cand = walk.join(ranked, "pos").where(F.col("user_id") != F.col("viewer_id"))
+    cand = cand.join(liked, ["viewer_id", "post_id"], "left_anti")
+    w = Window.partitionBy("viewer_id").orderBy("step")
+    return (
+        cand.withColumn("slot", F.row_number().over(w).cast("int"))
+        .where(F.col("slot") <= size)
+        .select("viewer_id", "slot", "post_id")
+    )

@@ -32,12 +32,14 @@ JOBS: dict[str, Job] = {
     "ingest_post_dump": ingest_jobs.ingest_post_dump,
     "decode_post_messages": topic_jobs.decode_post_messages,
     "post_message_rejects": topic_jobs.post_message_rejects,
+    "embed_posts": topic_jobs.embed_posts,
     "read_feed": feed_jobs.read_feed,
     "list_authors": feed_jobs.list_authors,
     "author_timelines": feed_jobs.author_timelines,
     "feed_candidates": feed_jobs.feed_candidates,
     "dedup_likes": feed_jobs.dedup_likes,
     "resolve_likes": feed_jobs.resolve_likes,
+    "build_feeds": feed_jobs.build_feeds,
     "upsert_posts": store_jobs.upsert_posts,
     "lookup_posts": store_jobs.lookup_posts,
     "compact_pair_log": store_jobs.compact_pair_log,

@@ -40,3 +40,9 @@ def resolve_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Like events with the liked post's author, feed posts only."""
     feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"))
     return L.resolve_likes(read_table(spark, tables_dir, "like_events"), feed)
+
+
+def build_feeds(spark: SparkSession, tables_dir: str, draw_seed: int = 0) -> DataFrame:
+    """A feed of up to five random posts per viewer that they neither wrote nor liked."""
+    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"))
+    return FD.build_feeds(feed, read_table(spark, tables_dir, "like_events"), draw_seed)

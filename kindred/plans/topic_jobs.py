@@ -23,3 +23,12 @@ def decode_post_messages(
 def post_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages that cannot become posts, with the first failing test."""
     return M.rejected_messages(read_table(spark, tables_dir, "post_messages"))
+
+
+def embed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct accepted topic post with a 384-wide text embedding
+    (feature-hashing encoder unless another is configured)."""
+    from ..operators.embed import embed_posts as _embed
+
+    posts = M.first_arrivals(M.accepted_posts(read_table(spark, tables_dir, "post_messages")))
+    return _embed(posts.select("post_id", "user_id", "text"))
