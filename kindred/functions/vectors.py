@@ -45,15 +45,27 @@ def cosine(a: Column | str, b: Column | str, norm_a: Column | str, norm_b: Colum
     return F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(dot(a, b) / (na * nb))
 
 
-def unit_vector(a: Column | str, norm_a: Column | str | None = None, as_float: bool = True) -> Column:
-    """``a`` divided by its norm (computed in double); a zero vector stays zero."""
-    n = norm(a) if norm_a is None else _c(norm_a)
+def unit_vector(a: Column | str, norm_a: Column | str, as_float: bool = True) -> Column:
+    """``a`` divided by ``norm_a`` (a column holding its norm); zero stays zero.
+
+    ``norm_a`` must be a plain column, not the ``norm`` expression itself:
+    inside the lambda an expression would be evaluated again for every
+    element.  ``with_unit_vector`` adds the norm column first.
+    """
+    n = _c(norm_a)
     t = "float" if as_float else "double"
     return F.transform(
         _c(a), lambda x: F.when(n == 0, F.lit(0.0)).otherwise(x.cast("double") / n).cast(t)
     )
 
 
+def with_unit_vector(df: DataFrame, col: str, out: str, as_float: bool = True) -> DataFrame:
+    """Add ``out``: vector ``col`` scaled to unit length in double (stored as
+    float unless ``as_float`` is false); a zero vector stays zero."""
+    tmp = f"__{out}_norm"
+    return df.withColumn(tmp, norm(col)).withColumn(out, unit_vector(col, tmp, as_float)).drop(tmp)
+
+
 def vector_problem(a: Column | str, width: int) -> Column:
     """The first problem of a vector, or null: ``null_vector``, ``null_element``,
     ``wrong_width``, ``non_finite`` or ``zero_norm``."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.vectors import cosine, norm, unit_vector, vector_problem
+from ..functions.vectors import cosine, norm, vector_problem, with_unit_vector
 from ..settings import ensure_checkpoint_dir
 
 
@@ -19,7 +19,7 @@ def check_vectors(vectors: DataFrame, width: int) -> DataFrame:
 
 def normalize_vectors(vectors: DataFrame) -> DataFrame:
     """Every vector scaled to unit length (zero stays zero), stored as float."""
-    return vectors.select("post_id", unit_vector(F.col("embedding")).alias("unit"))
+    return with_unit_vector(vectors.select("post_id", "embedding"), "embedding", "unit").select("post_id", "unit")
 
 
 def mean_vectors(df: DataFrame, key: str, col: str = "embedding") -> DataFrame:
@@ -41,7 +41,7 @@ def mean_vectors(df: DataFrame, key: str, col: str = "embedding") -> DataFrame:
 def author_profiles(vectors: DataFrame) -> DataFrame:
     """One profile per author: the normalised mean of their post vectors."""
     m = mean_vectors(vectors, "user_id")
-    return m.select("user_id", F.col("n").alias("n_posts"), unit_vector(F.col("mean")).alias("profile"))
+    return with_unit_vector(m, "mean", "profile").select("user_id", F.col("n").alias("n_posts"), "profile")
 
 
 def dense_index(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> DataFrame:
