@@ -15,4 +15,19 @@ Layout:
 * ``streaming``  Structured Streaming versions of the incremental jobs
 """
 
+import sys as _sys
+
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends UDFs and
+    kernels to Python workers, so workers need not have it installed."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_by_value()

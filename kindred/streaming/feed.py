@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import FEED_LINE
 from ..sources.feed import decode_feed_lines
-from .dedup import first_per_key
+from .dedup import emit_once_writer
 
 
 def feed_file_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -23,11 +23,14 @@ def feed_file_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger:
     )
 
 
-def follow_feed(feed_lines: DataFrame) -> DataFrame:
-    """Each post id once, from its first line by (file_name, line_no) within the
-    micro-batch where it first appears; invalid lines are skipped."""
-    posts = decode_feed_lines(feed_lines)
-    return first_per_key(posts, "post_id", ["file_name", "line_no"], ["post_id", "user_id", "text", "file_name", "line_no"])
-
-
-FEED_LINE_SCHEMA = FEED_LINE
+def follow_feed(spark: SparkSession, feed_lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start a query emitting each feed post once, from its first line by
+    (file_name, line_no) in the micro-batch where it first appears; invalid
+    lines are skipped.  Returns the started query."""
+    cols = ["post_id", "user_id", "text", "file_name", "line_no"]
+    w = decode_feed_lines(feed_lines).writeStream.foreachBatch(
+        emit_once_writer(spark, out_dir, "post_id", ["file_name", "line_no"], cols)
+    ).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()

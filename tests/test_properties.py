@@ -74,7 +74,7 @@ def test_bucket_pairs_law_and_batch_split(spark, pts):
     hist = {tuple(sorted((r["post_id_1"], r["post_id_2"]))) for r in P.history_pairs(keyed).collect()}
     assert within | hist == set(one_shot) and not (within & hist)
     # Incremental: each batch paired within itself and against earlier batches.
-    k = keyed.select("post_id", "user_id", "batch_id", "embedding", "norm", "hash_key")
+    k = keyed.select("post_id", "user_id", "batch_id", "embedding", "hash_key")
     inc = set()
     for b in sorted({p[2] for p in pts}):
         new, old = k.where(F.col("batch_id") == b), k.where(F.col("batch_id") < b)
