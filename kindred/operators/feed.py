@@ -12,27 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordering import dense_index, rank_within
+
 FEED_SIZE = 5
 
 
 def list_authors(posts: DataFrame) -> DataFrame:
     """Distinct authors of the feed in code-point order, with their post counts.
 
-    ``posts`` are decoded feed lines (repeats allowed).  One row per author
-    remains after the aggregation, so the global ranking window sees one row
-    per author, not per post.
+    ``posts`` are decoded feed lines (repeats allowed).  Positions come from a
+    distributed dense index over the authors' UTF-8 bytes (code-point order),
+    never from one global window task.
     """
     authors = posts.groupBy("user_id").agg(F.count_distinct("post_id").alias("n_posts"))
-    w = Window.orderBy(F.col("user_id").cast("binary"))
-    return authors.select("user_id", F.row_number().over(w).cast("int").alias("position"), "n_posts")
+    ranked = dense_index(authors.withColumn("__k", F.col("user_id").cast("binary")), ["__k"], "__i")
+    return ranked.select("user_id", (F.col("__i") + 1).cast("int").alias("position"), "n_posts")
 
 
 def author_timelines(feed: DataFrame) -> DataFrame:
-    """Every author's posts in creation (post id) order, numbered from 1."""
-    w = Window.partitionBy("user_id").orderBy("post_id")
-    return feed.select(
-        "user_id", F.row_number().over(w).cast("int").alias("position"), "post_id", "text"
-    )
+    """Every author's posts in creation (post id) order, numbered from 1.
+    A prolific author's posts are numbered in post-id ranges, not in one task."""
+    ranked = rank_within(feed.select("user_id", "post_id", "text"), ["user_id"], "post_id", [F.asc("post_id")], "position")
+    return ranked.select("user_id", "position", "post_id", "text")
 
 
 def _viewers(like_events: DataFrame) -> DataFrame:
@@ -83,8 +84,6 @@ def build_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, siz
     linear in viewers and likes, never viewers x posts.  The same draw seed
     gives the same feeds on any partitioning; a new seed is a refresh.
     """
-    from .vectors import dense_index
-
     posts = feed.select("post_id", "user_id")
     n_posts = posts.count()
     spark = feed.sparkSession

@@ -99,3 +99,31 @@ def test_cosine_symmetric_and_scale_invariant(spark):
         cosine("a2", "b", norm("a2"), norm("b")).alias("a2b"),
     ).first()
     assert r["ab"] == pytest.approx(r["ba"]) == pytest.approx(r["a2b"])
+
+
+@SLOW
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a"]), st.integers(0, 30)), max_size=60),
+    block_rows=st.integers(min_value=1, max_value=6),
+)
+def test_rank_within_equals_window(spark, rows, block_rows):
+    from pyspark.sql import Window
+
+    from kindred.operators.ordering import rank_within
+
+    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g string, v bigint, id bigint")
+    got = {
+        r["id"]: r["rank"]
+        for r in rank_within(df, ["g"], "v", [F.asc("v"), F.asc("id")], block_rows=block_rows).collect()
+    }
+    w = Window.partitionBy("g").orderBy("v", "id")
+    want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
+
+
+def test_dense_index_is_dense_and_ordered(spark):
+    from kindred.operators.ordering import dense_index
+
+    df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("k"))
+    out = dense_index(df, ["k"], "i", partitions=7).collect()
+    assert sorted((r["k"], r["i"]) for r in out) == [(k, k) for k in range(500)]
