@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import FEED_LINE
 from ..sources.feed import decode_feed_lines
 from .dedup import emit_once_writer
 

@@ -127,3 +127,41 @@ def test_dense_index_is_dense_and_ordered(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("k"))
     out = dense_index(df, ["k"], "i", partitions=7).collect()
     assert sorted((r["k"], r["i"]) for r in out) == [(k, k) for k in range(500)]
+
+
+USERS = ["a", "b", "c", "d", None]
+
+
+@SLOW
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(1, 4), st.sampled_from(USERS), st.integers(1, 4), st.sampled_from(USERS),
+                  st.integers(-3, 3)),
+        max_size=30,
+    ),
+    seekers=st.lists(st.tuples(st.sampled_from(["a", "b", "z"]), st.integers(1, 4), st.integers(1, 3)), min_size=1, max_size=5),
+)
+def test_rank_authors_matches_brute_force(spark, rows, seekers):
+    from kindred.operators.recommend import rank_authors, seed_edges
+
+    pairs = spark.createDataFrame(
+        [(p1, u1, p2, u2, s / 3) for p1, u1, p2, u2, s in rows],
+        "post_id_1 bigint, user_id_1 string, post_id_2 bigint, user_id_2 string, similarity double",
+    )
+    sk = spark.createDataFrame(
+        [(i, v, seed, k) for i, (v, seed, k) in enumerate(seekers)], "q bigint, viewer_id string, seed_post_id bigint, k int"
+    )
+    got = {}
+    for r in rank_authors(sk, seed_edges(pairs), ["q"]).collect():
+        got.setdefault(r["q"], []).append((r["rank"], r["user_id"], round(r["score"], 9)))
+    for i, (v, seed, k) in enumerate(seekers):
+        best = {}
+        for p1, u1, p2, u2, s in rows:
+            if p1 == p2:
+                continue
+            for sp, owner, cand in ((p1, u1, u2), (p2, u2, u1)):
+                if sp == seed and cand != v and owner != v:
+                    best[cand] = max(best.get(cand, -9), s / 3)
+        ranked = sorted(best.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:k]
+        want = [(n + 1, u, round(sc, 9)) for n, (u, sc) in enumerate(ranked)]
+        assert sorted(got.get(i, [])) == want
