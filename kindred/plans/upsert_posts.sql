@@ -1,7 +1,12 @@
--- The keyed post store: last write per key, keys in first-insert order.
-WITH agg AS (
-    SELECT key, arg_max(post, seq) AS post, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_writes
-    FROM store_writes GROUP BY key
+-- The keyed post store: last write per key (even a null post), keys in first-insert order.
+WITH last AS (
+    SELECT key, post FROM (
+        SELECT key, post, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS r FROM store_writes
+    ) WHERE r = 1
+),
+agg AS (
+    SELECT key, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_writes FROM store_writes GROUP BY key
 )
-SELECT key, CAST(row_number() OVER (ORDER BY first_seq) AS BIGINT) AS position, post, first_seq, last_seq, n_writes
-FROM agg
+SELECT a.key, CAST(row_number() OVER (ORDER BY a.first_seq) AS BIGINT) AS position, l.post,
+       a.first_seq, a.last_seq, a.n_writes
+FROM agg a JOIN last l ON l.key = a.key
