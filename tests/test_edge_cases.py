@@ -177,3 +177,17 @@ def test_recommend_users_k_and_seed_forms(spark):
     bad = _requests(spark, [(1, "zed", "1", -1)])
     with pytest.raises(Exception, match="top_k"):
         recommend_users(bad, pairs).collect()
+
+
+def test_embedding_is_deterministic_unit_or_zero(spark):
+    from kindred.operators.embed import embed_posts
+
+    # Made-up post texts, including an empty one.
+    posts = spark.createDataFrame(
+        [(1, "Hello hello world"), (2, "hello world hello"), (3, ""), (4, None)], "post_id bigint, text string"
+    )
+    vecs = {r["post_id"]: r["embedding"] for r in embed_posts(posts).collect()}
+    assert all(len(v) == 384 for v in vecs.values())
+    assert vecs[1] == vecs[2]
+    assert abs(sum(x * x for x in vecs[1]) - 1.0) < 1e-5
+    assert not any(vecs[3]) and not any(vecs[4])
