@@ -3,9 +3,9 @@
     spark-submit --py-files kindred.zip -m kindred JOB TABLES_DIR OUTPUT_DIR
     python -m kindred --list
 
-The job's result is written to OUTPUT_DIR as Parquet.  Jobs that keep
-tables of their own (streams, archives, rejects) put them under the shared
-folder named by ``spark.checkpoint.dir``.
+The job's result is written to OUTPUT_DIR as Parquet; OUTPUT_DIR must not
+exist yet.  Jobs that keep tables of their own (streams, archives, rejects)
+put them under the shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     from .settings import configure
 
     spark = configure(SparkSession.builder.appName(f"kindred-{args.job}").getOrCreate())
-    JOBS[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    JOBS[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 

@@ -16,7 +16,7 @@ def decode_post_messages(
     with their raw value to the rejects table first; ``strict`` fails instead."""
     msgs = read_table(spark, tables_dir, "post_messages")
     if not strict:
-        M.rejected_messages(msgs).write.mode("overwrite").parquet(rejects_dir or new_work_dir(spark, "rejects"))
+        M.rejected_messages(msgs).write.mode("errorifexists").parquet(rejects_dir or new_work_dir(spark, "rejects"))
     return M.accepted_posts(msgs, strict=strict)
 
 

@@ -13,6 +13,7 @@ def publish_to_topic(
     topic: str = "posts",
     bootstrap_servers: str | None = None,
     topic_dir: str | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Publish unkeyed message values to the topic.
 
@@ -28,21 +29,22 @@ def publish_to_topic(
         return
     if topic_dir is None:
         raise ValueError("give bootstrap_servers or topic_dir")
-    records.write.mode("overwrite").parquet(topic_dir)
+    records.write.mode(mode).parquet(topic_dir)
 
 
-def append_to_feed(messages: DataFrame, feed_dir: str) -> None:
-    """Write each message value as one JSON line of the feed.  ``feed_dir`` is
-    one ingest's folder, replaced whole, so a rerun writes the same posts."""
-    messages.select(F.col("value").cast("string").alias("value")).write.mode("overwrite").text(feed_dir)
+def append_to_feed(messages: DataFrame, feed_dir: str, mode: str = "errorifexists") -> None:
+    """Write each message value as one JSON line of the feed, as the file set
+    ``feed_dir`` (one ingest or one micro-batch).  An existing file set is
+    kept unless ``mode`` says otherwise."""
+    messages.select(F.col("value").cast("string").alias("value")).write.mode(mode).text(feed_dir)
 
 
 def publish_posts(posts: DataFrame, feed_dir: str, topic: str = "posts", bootstrap_servers: str | None = None,
-                  topic_dir: str | None = None) -> None:
+                  topic_dir: str | None = None, mode: str = "errorifexists") -> None:
     """Send every post to both the topic and the feed, encoded once."""
     messages = encode_posts(posts).persist()
     try:
-        publish_to_topic(messages, topic, bootstrap_servers, topic_dir)
-        append_to_feed(messages, feed_dir)
+        publish_to_topic(messages, topic, bootstrap_servers, topic_dir, mode)
+        append_to_feed(messages, feed_dir, mode)
     finally:
         messages.unpersist()
