@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import likes as L
 from ..operators import recommend as R
@@ -57,11 +58,28 @@ def rank_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_from_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end: pair all posts by bucket key from their vectors, then rank
-    authors for each viewer's last liked feed post."""
+    """End to end: pair posts by bucket key from their vectors, then rank
+    authors for each viewer's last liked feed post.
+
+    Only pairs with a seed on one side can reach a ranking, so the seed posts
+    are paired against their buckets instead of pairing every bucket with
+    itself: linear in seeds times bucket size, where all pairs would be
+    quadratic in a hot bucket.  The result is the same.
+    """
     from ..operators import lsh
-    from ..operators import pairs as P
+    from ..operators.pair_kernel import scored_join_pairs
 
     keyed = lsh.keyed_posts(read_table(spark, tables_dir, "post_embeddings"), read_table(spark, tables_dir, "hash_planes"))
-    pairs = P.one_shot_pairs(keyed)
-    return R.recommend_for_viewers(_seeds(spark, tables_dir), pairs)
+    seeds = _seeds(spark, tables_dir)
+    seed_posts = keyed.join(seeds.select("post_id").distinct(), "post_id", "left_semi")
+    pairs = scored_join_pairs(seed_posts, keyed, ["hash_key"], small_keys=True).where(
+        F.col("post_id_1") != F.col("post_id_2")
+    )
+    edges = pairs.select(
+        F.col("post_id_1").alias("seed_post_id"),
+        F.col("user_id_1").alias("owner_id"),
+        F.col("post_id_2").alias("candidate_post_id"),
+        F.col("user_id_2").alias("user_id"),
+        "similarity",
+    )
+    return R.recommend_for_seed_edges(seeds, edges)
