@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "best_score_per_user": recommend_jobs.best_score_per_user,
     "rank_pairs": recommend_jobs.rank_pairs,
     "recommend_from_embeddings": recommend_jobs.recommend_from_embeddings,
+    "recommendation_coverage": recommend_jobs.recommendation_coverage,
     "lsh_bucket": pair_jobs.lsh_bucket,
     "bucket_occupancy": pair_jobs.bucket_occupancy,
     "distinct_buckets": pair_jobs.distinct_buckets,
@@ -43,6 +44,7 @@ JOBS: dict[str, Job] = {
     "upsert_posts": store_jobs.upsert_posts,
     "lookup_posts": store_jobs.lookup_posts,
     "compact_pair_log": store_jobs.compact_pair_log,
+    "pair_log_quality": store_jobs.pair_log_quality,
     "normalize_vectors": vector_jobs.normalize_vectors,
     "check_vectors": vector_jobs.check_vectors,
     "author_profile_vectors": vector_jobs.author_profile_vectors,

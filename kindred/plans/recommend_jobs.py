@@ -83,3 +83,30 @@ def recommend_from_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
         "similarity",
     )
     return R.recommend_for_seed_edges(seeds, edges)
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the like-seeded recommendations reach: viewers with a like,
+    with a seed in the feed, with at least one recommended author and with a
+    full list of five, and the mean best score.  Viewers with an empty list
+    point at seeds without stored pairs or seeds they wrote themselves."""
+    from pyspark.sql import functions as F
+
+    likes = read_table(spark, tables_dir, "like_events")
+    viewers = likes.where(F.col("viewer_id").isNotNull()).select("viewer_id").distinct()
+    seeds = _seeds(spark, tables_dir)
+    recs = R.recommend_for_viewers(seeds, read_table(spark, tables_dir, "pair_log"))
+    per_viewer = recs.groupBy("viewer_id").agg(
+        F.count(F.lit(1)).alias("n_recs"), F.max("score").alias("best")
+    )
+    joined = (
+        viewers.join(seeds.select("viewer_id", F.lit(True).alias("has_seed")), "viewer_id", "left")
+        .join(per_viewer, "viewer_id", "left")
+    )
+    return joined.agg(
+        F.count(F.lit(1)).alias("n_viewers"),
+        F.count("has_seed").alias("n_with_seed"),
+        F.count("n_recs").alias("n_with_recommendations"),
+        F.count(F.when(F.col("n_recs") >= R.DEFAULT_TOP_K, 1)).alias("n_full_lists"),
+        F.avg("best").alias("mean_best_score"),
+    )
