@@ -165,3 +165,35 @@ def test_rank_authors_matches_brute_force(spark, rows, seekers):
         ranked = sorted(best.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:k]
         want = [(n + 1, u, round(sc, 9)) for n, (u, sc) in enumerate(ranked)]
         assert sorted(got.get(i, [])) == want
+
+
+@SLOW
+@given(
+    keys=st.lists(st.sampled_from(["hot", "hot", "hot", "a"]), min_size=2, max_size=30),
+    block_rows=st.integers(min_value=1, max_value=4),
+)
+def test_pair_kernel_exact_with_split_blocks(spark, keys, block_rows):
+    from kindred.operators.pair_kernel import scored_join_pairs, scored_self_pairs
+
+    rng = np.random.RandomState(len(keys))
+    m = rng.standard_normal((len(keys), 4))
+    rows = [(i, f"u{i}", i % 2, m[i].tolist(), k) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "post_id bigint, user_id string, batch_id bigint, embedding array<float>, k string")
+    u = m.astype(np.float32).astype(np.float64)
+    u = u / np.linalg.norm(u, axis=1)[:, None]
+    got = {
+        tuple(sorted((r["post_id_1"], r["post_id_2"]))): r["similarity"]
+        for r in scored_self_pairs(df, ["k"], block_rows=block_rows).collect()
+    }
+    want = {(i, j): float(u[i] @ u[j]) for i, j in itertools.combinations(range(len(keys)), 2) if keys[i] == keys[j]}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[p], want[p], abs_tol=1e-9) for p in want)
+    left = df.where("batch_id = 0")
+    right = df.where("batch_id = 1")
+    got_j = sorted(
+        (r["post_id_1"], r["post_id_2"]) for r in scored_join_pairs(left, right, ["k"], block_rows=block_rows).collect()
+    )
+    want_j = sorted(
+        (i, j) for i in range(len(keys)) for j in range(len(keys)) if i % 2 == 0 and j % 2 == 1 and keys[i] == keys[j]
+    )
+    assert got_j == want_j
