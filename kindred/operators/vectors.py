@@ -3,6 +3,8 @@ and rescoring stored pairs."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,36 @@ def normalize_vectors(vectors: DataFrame) -> DataFrame:
     return with_unit_vector(vectors.select("post_id", "embedding"), "embedding", "unit").select("post_id", "unit")
 
 
+def _partial_sums(key: str, col: str):
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            m = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[col]])
+            codes, uniques = pd.factorize(pdf[key], use_na_sentinel=False)
+            sums = np.zeros((len(uniques), m.shape[1]))
+            np.add.at(sums, codes, m)
+            counts = np.bincount(codes, minlength=len(uniques))
+            yield pd.DataFrame({key: list(uniques), "n": counts.astype(np.int64), "s": list(sums)})
+
+    return run
+
+
 def mean_vectors(df: DataFrame, key: str, col: str = "embedding") -> DataFrame:
     """Element-wise mean of ``col`` per ``key``, in double: ``key, n, mean``.
 
-    Elements are exploded and summed per (key, position), which Spark combines
-    partially before the shuffle, so one author holding a large share of all
-    posts never lands whole in one task.
+    Each Arrow batch is first summed per key in NumPy (a map-side combine),
+    so only one partial vector per key and batch is exploded and summed per
+    (key, position) across the cluster.  An author holding a large share of
+    all posts never lands whole in one task, and the shuffle carries partial
+    sums rather than every element of every vector.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    el = df.select(key, F.posexplode(col).alias("pos", "x"))
-    sums = el.groupBy(key, "pos").agg(F.sum(F.col("x").cast("double")).alias("s"))
+    partial = df.select(key, col).where(F.col(col).isNotNull()).mapInPandas(
+        _partial_sums(key, col), f"{key} string, n long, s array<double>"
+    )
+    counts = partial.groupBy(key).agg(F.sum("n").alias("n"))
+    el = partial.select(key, F.posexplode("s").alias("pos", "x"))
+    sums = el.groupBy(key, "pos").agg(F.sum("x").alias("s"))
     vec = sums.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "s"))).alias("v"))
     return vec.join(counts, key).select(
         key, "n", F.transform(F.col("v"), lambda e: e["s"] / F.col("n")).alias("mean")
