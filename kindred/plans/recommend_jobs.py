@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import likes as L
 from ..operators import recommend as R
+from ..settings import materialize
 from ..sources.feed import feed_posts
 from ..sources.tables import read_table
 
@@ -69,8 +70,11 @@ def recommend_from_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     from ..operators import lsh
     from ..operators.pair_kernel import scored_join_pairs
 
-    keyed = lsh.keyed_posts(read_table(spark, tables_dir, "post_embeddings"), read_table(spark, tables_dir, "hash_planes"))
-    seeds = _seeds(spark, tables_dir)
+    # Both feed several branches (seed lookup, pairing, ranking): stored once.
+    keyed = materialize(
+        lsh.keyed_posts(read_table(spark, tables_dir, "post_embeddings"), read_table(spark, tables_dir, "hash_planes"))
+    )
+    seeds = materialize(_seeds(spark, tables_dir))
     seed_posts = keyed.join(seeds.select("post_id").distinct(), "post_id", "left_semi")
     pairs = scored_join_pairs(seed_posts, keyed, ["hash_key"], small_keys=True).where(
         F.col("post_id_1") != F.col("post_id_2")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; ``configure`` applies them to a session.
 RECOMMENDED_CONF = {
@@ -57,3 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     d = f"{work_root(spark)}/kindred/rdd-checkpoints"
     sc.setCheckpointDir(d)
     return d
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where an expensive frame (a Python projection over the vector
+    table) feeds several branches of one plan: every branch then reads the
+    stored rows instead of recomputing them, and the lineage is cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
