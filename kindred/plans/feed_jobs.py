@@ -27,7 +27,7 @@ def author_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many feed posts each viewer could still be shown."""
-    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"))
+    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
     return FD.feed_candidates(feed, read_table(spark, tables_dir, "like_events"))
 
 
@@ -38,11 +38,11 @@ def dedup_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Like events with the liked post's author, feed posts only."""
-    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"))
+    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
     return L.resolve_likes(read_table(spark, tables_dir, "like_events"), feed)
 
 
 def build_feeds(spark: SparkSession, tables_dir: str, draw_seed: int = 0) -> DataFrame:
     """A feed of up to five random posts per viewer that they neither wrote nor liked."""
-    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"))
+    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
     return FD.build_feeds(feed, read_table(spark, tables_dir, "like_events"), draw_seed)

@@ -13,7 +13,7 @@ from ..sources.tables import read_table
 
 
 def _seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = feed_posts(read_table(spark, tables_dir, "feed_lines"))
+    feed = feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
     firsts = L.first_likes(read_table(spark, tables_dir, "like_events"), feed)
     return L.latest_like(firsts)
 

@@ -54,17 +54,18 @@ def empty_feed_posts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FEED_POST)
 
 
-def feed_posts(feed_lines: DataFrame) -> DataFrame:
+def feed_posts(feed_lines: DataFrame, with_text: bool = True) -> DataFrame:
     """One row per distinct feed post id, taken from its first line by
     ``(file_name, line_no)``: ``post_id, user_id, text, file_name, line_no``.
 
     ``min_by`` aggregates partially before the shuffle, so ids repeated in
-    many files cost no more than one row per task.
+    many files cost no more than one row per task.  Jobs that only need the
+    author pass ``with_text=False``: texts can be kilobytes long, and fields
+    of a struct built inside an aggregate are not pruned by the optimizer.
     """
     posts = decode_feed_lines(feed_lines)
+    carried = ["user_id", "text", "file_name", "line_no"] if with_text else ["user_id", "file_name", "line_no"]
     first = posts.groupBy("post_id").agg(
-        F.min_by(
-            F.struct("user_id", "text", "file_name", "line_no"), F.struct("file_name", "line_no")
-        ).alias("f")
+        F.min_by(F.struct(*carried), F.struct("file_name", "line_no")).alias("f")
     )
-    return first.select("post_id", "f.user_id", "f.text", "f.file_name", "f.line_no")
+    return first.select("post_id", *[F.col(f"f.{c}").alias(c) for c in carried])
