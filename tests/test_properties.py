@@ -197,3 +197,21 @@ def test_pair_kernel_exact_with_split_blocks(spark, keys, block_rows):
         (i, j) for i in range(len(keys)) for j in range(len(keys)) if i % 2 == 0 and j % 2 == 1 and keys[i] == keys[j]
     )
     assert got_j == want_j
+
+
+@SLOW
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.sampled_from([0, 0, 0, 1, 2]), st.integers(0, 50)),
+                  max_size=60),
+    block_rows=st.integers(min_value=1, max_value=5),
+)
+def test_rank_within_splits_ties(spark, rows, block_rows):
+    from pyspark.sql import Window
+
+    from kindred.operators.ordering import rank_within
+
+    df = spark.createDataFrame([(g, v, t, i) for i, (g, v, t) in enumerate(rows)], "g string, v bigint, t bigint, id bigint")
+    got = rank_within(df, ["g"], "v", [F.asc("v"), F.asc("t"), F.asc("id")], block_rows=block_rows, tie_col="t")
+    w = Window.partitionBy("g").orderBy("v", "t", "id")
+    want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert {r["id"]: r["rank"] for r in got.collect()} == want
