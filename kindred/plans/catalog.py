@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "recommendation_coverage": recommend_jobs.recommendation_coverage,
     "lsh_bucket": pair_jobs.lsh_bucket,
     "bucket_occupancy": pair_jobs.bucket_occupancy,
+    "bucket_pair_profile": pair_jobs.bucket_pair_profile,
     "distinct_buckets": pair_jobs.distinct_buckets,
     "choose_lsh_bits": pair_jobs.choose_lsh_bits,
     "one_shot_pairs": pair_jobs.one_shot_pairs,

@@ -14,6 +14,7 @@ from .conftest import tables
 # Jobs that write tables or run streams before returning are left out: their
 # returned frame is a read-back of what they wrote.
 BATCH_JOBS = [
+    "bucket_pair_profile",
     "pair_log_quality", "recommendation_coverage",
     "recommend_from_likes", "recommend_users", "request_candidates", "best_score_per_user", "rank_pairs",
     "latest_like", "one_shot_pairs", "within_batch_pairs", "history_pairs", "history_pairs_touched",
