@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm import decontaminate, line_dedup, packing, simhash, toxicity
+from kindred.llm import (
+    decontaminate, language_id, language_model, licenses, line_dedup, packing, pages, quality, simhash, toxicity,
+)
 from kindred.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -52,3 +54,39 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id of its near-duplicate group."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and the verdict of the quality model for every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    judged = quality.judge_quality(docs, quality.fit_quality(docs, read_table(spark, tables_dir, "labels")))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "score")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and templates found in every document."""
+    found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = pages.extract_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every page, with profiles learned from all documents."""
+    profiles = language_id.learn_profiles(read_table(spark, tables_dir, "documents"))
+    return language_id.identify_languages(read_table(spark, tables_dir, "pages"), profiles)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document; the model learns from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.learn(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

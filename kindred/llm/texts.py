@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred.settings import materialize
@@ -35,14 +35,15 @@ def as_bytes(batch: pa.RecordBatch, text_col: str) -> list[bytes]:
     return pc.fill_null(col.cast(pa.large_binary() if pa.types.is_large_string(col.type) else pa.binary()), b"").to_pylist()
 
 
-def join_stored(left: DataFrame, right: DataFrame, on: str, how: str, row_bytes: int = 64) -> DataFrame:
-    """Join with ``right``, stored first; it is broadcast only if its counted rows stay below ``BROADCAST_BYTES``.
+def join_stored(left: DataFrame, right: DataFrame, on: str, how: str, size: Column | int = 32) -> DataFrame:
+    """Join with ``right``, stored first; it is broadcast only if its rows sum up to ``BROADCAST_BYTES`` or less.
 
-    Beyond that size both sides are shuffled by the key.
+    ``size`` says how many bytes a row has.  Beyond the limit both sides are
+    shuffled by the key.
     """
     right = materialize(right)
-    small = right.count() * row_bytes <= BROADCAST_BYTES
-    return left.join(F.broadcast(right) if small else right, on, how)
+    total = right.agg(F.sum(size if isinstance(size, Column) else F.lit(size))).first()[0] or 0
+    return left.join(F.broadcast(right) if total <= BROADCAST_BYTES else right.hint("merge"), on, how)
 
 
 def free_name(df: DataFrame, name: str) -> str:

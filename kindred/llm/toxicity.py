@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.llm.calibration import platt_scaling, sigmoid
 from kindred.llm.hashing import word_features
 from kindred.llm.texts import as_bytes, slices
 
@@ -74,10 +75,6 @@ class ToxicityModel:
         return sigmoid(self.scale * self.logits(texts) + self.shift)
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 def train(texts: list[bytes], toxic: np.ndarray, languages: list[str | None], epochs: int = 4, seed: int = 7) -> ToxicityModel:
     """Fit on labelled texts.  With labels of one kind only, every score is near the share of toxic rows."""
     draw = np.random.default_rng(seed)
@@ -150,15 +147,7 @@ def calibrate(model: ToxicityModel, texts: list[bytes], toxic: np.ndarray, langu
     if not 0 < toxic.sum() < len(toxic):
         return
     raw = np.concatenate([model.logits(texts[i : i + 256]) for i in range(0, len(texts), 256)])
-    target = np.where(toxic > 0, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / (len(toxic) - toxic.sum() + 2))
-    a, b = 1.0, 0.0
-    for _ in range(50):
-        p = sigmoid(a * raw + b)
-        w, g = p * (1 - p) + 1e-6, p - target
-        hessian = np.array([[(w * raw * raw).sum() + 1e-3, (w * raw).sum()], [(w * raw).sum(), w.sum() + 1e-3]])
-        da, db = np.linalg.solve(hessian, [(g * raw).sum(), g.sum()])
-        a, b = a - np.clip(da, -1, 1), b - np.clip(db, -1, 1)
-    model.scale, model.shift = float(max(a, 1e-3)), float(b)
+    model.scale, model.shift = platt_scaling(raw, toxic)
     scores = sigmoid(model.scale * raw + model.shift)
     of = np.array([x or "" for x in languages])
     for language in {x for x in languages if x}:
