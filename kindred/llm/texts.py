@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kindred.settings import materialize
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 BROADCAST_BYTES = 32 << 20
 
 #: ASCII letters lower-cased, digits kept, every other ASCII byte a space; UTF-8 bytes of other characters stay.
