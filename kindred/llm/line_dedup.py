@@ -4,7 +4,8 @@ A rolling hash over the hashes of neighbouring lines says where a chunk ends,
 so the same lines form the same chunks wherever they stand in a text.  A line
 of ``LONG_LINE`` words or more is a passage by itself and a chunk of its own.
 Chunks that several places share are compared byte by byte; all but the first
-place lose them.
+place lose them.  A passage seldom begins where a chunk does, so its removal
+reaches out to the neighbouring lines that are repeated themselves.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from kindred.settings import materialize
 #: One boundary in so many places, on average.
 DIVISOR = 3
 LONG_LINE = 40
-#: Neighbouring repeated chunks are removed if they have so many words together.
+#: Neighbouring repeated lines are removed if they have so many words together.
 MIN_WORDS = 40
+#: Added to the number of a line, to tell it from the number of a chunk.
+LINE = 1 << 30
 
 
 def chunk_lines(text: bytes) -> tuple[list[bytes], list[int]]:
@@ -56,21 +59,33 @@ def chunk_lines(text: bytes) -> tuple[list[bytes], list[int]]:
     return chunks, sizes
 
 
-def drop_chunks(text: bytes, repeated: list[int]) -> bytes:
-    """``text`` without the runs of repeated chunks that have ``MIN_WORDS`` words or more."""
-    chunks, sizes = chunk_lines(text)
-    gone = np.zeros(len(chunks) + 2, bool)
-    gone[np.array(repeated, np.int64) + 1] = True
-    edges = np.flatnonzero(np.diff(gone))
-    dropped: set[int] = set()
+def parts_of(text: bytes) -> list[tuple[int, int, bytes]]:
+    """Place, hash and bytes of every chunk and every line with words; lines have hashes apart from those of chunks."""
+    chunks = [(i, xxhash.xxh64_intdigest(c), c) for i, c in enumerate(chunk_lines(text)[0])]
+    return chunks + [(LINE + i, xxhash.xxh64_intdigest(x, 1), x) for i, x in enumerate(text.split(b"\n")) if x.strip()]
+
+
+def drop_repeats(text: bytes, repeated: list[int]) -> bytes:
+    """``text`` without the repeated lines around repeated chunks, where they have ``MIN_WORDS`` words or more."""
+    lines = text.split(b"\n")
+    sizes = np.array([len(x.split()) for x in lines])
+    ends = np.cumsum([c.count(b"\n") + 1 for c in chunk_lines(text)[0]])
+    core, gone = np.zeros(len(lines), bool), sizes == 0
+    for place in repeated:
+        if place >= LINE:
+            gone[place - LINE : place - LINE + 1] = True
+        elif place < len(ends):
+            core[ends[place - 1] if place else 0 : ends[place]] = True
+    gone |= core
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if sum(sizes[a:b]) >= MIN_WORDS:
-            dropped.update(range(a, b))
-    return b"\n".join(c for i, c in enumerate(chunks) if i not in dropped) if dropped else text
+        if not core[a:b].any() or sizes[a:b].sum() < MIN_WORDS:
+            gone[a:b] = False
+    return b"\n".join(x for x, out in zip(lines, gone) if not out) if gone.any() else text
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, chunk)`` for each place whose chunk, the same bytes, stands earlier too; earlier means a smaller id, then place.
+    """``(id, chunk)`` for each chunk or line whose bytes stand earlier too; earlier means a smaller id, then place.
 
     Rows that repeat an id count as one document; rows without an id are left out.
     """
@@ -80,23 +95,22 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_"):
-                found = [chunk_lines(t)[0] if t else [] for t in as_bytes(part, "text_")]
-                counts = np.array([len(c) for c in found])
-                owner = pa.array(np.repeat(np.arange(len(found)), counts))
-                place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                hashes = np.array([xxhash.xxh64_intdigest(c) for own in found for c in own], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(owner), pa.array(place, pa.int32()), pa.array(hashes)], names=["id", "chunk", "hash"])
+                found = [parts_of(t) if t else [] for t in as_bytes(part, "text_")]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found]))
+                places = pa.array([p[0] for own in found for p in own], pa.int32())
+                hashes = np.array([p[1] for own in found for p in own], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(owner), places, pa.array(hashes)], names=["id", "chunk", "hash"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_"):
                 hashes, own = [], []
                 for text, marks in zip(as_bytes(part, "text_"), part.column("marks").to_pylist()):
-                    chunks = chunk_lines(text)[0]
+                    found = {place: content for place, _, content in parts_of(text)}
                     for mark in marks:
-                        if mark["chunk"] < len(chunks):  # a repeated id may carry a shorter text
+                        if mark["chunk"] in found:  # a repeated id may carry another text
                             hashes.append(mark["hash"])
-                            own.append(chunks[mark["chunk"]])
+                            own.append(found[mark["chunk"]])
                 yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(own, pa.binary())], names=["hash", "bytes"])
 
     chunks = materialize(fields.mapInArrow(hashed, f"id {kind}, chunk int, hash bigint"))
@@ -125,7 +139,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             texts = batch.column(at).to_pylist()
             for i, own in enumerate(batch.column(name).to_pylist()):
                 if own and texts[i]:
-                    texts[i] = drop_chunks(texts[i].encode(), own).decode()
+                    texts[i] = drop_repeats(texts[i].encode(), own).decode()
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.column(at).type)).select(columns)
 
     return marked.mapInArrow(remove, docs.schema)

@@ -29,7 +29,7 @@ OPEN_WINDOWS = 16
 #: Left-over windows that one task of the second pass packs, about.
 MERGED_WINDOWS = 4096
 #: Words whose tokens a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 MARKS = b".,;:!?|"
 PIECE = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary, open boolean"
 
