@@ -20,7 +20,7 @@ REASON_BAD_ID = "bad_id"
 REASON_BAD_USER = "bad_user"
 REASON_BAD_TEXT = "bad_text"
 
-
+_CLOSING_MARK = "end of message"
 
 def decode_post_json(json_text: Column, id_field: str = ID_FIELD) -> Column:
     """Struct ``(post_id bigint, user_id string, text string, reason string)``.
@@ -29,7 +29,11 @@ def decode_post_json(json_text: Column, id_field: str = ID_FIELD) -> Column:
     test: ``not_json``, ``bad_id``, ``bad_user`` or ``bad_text``.  The post
     fields are null unless the message is accepted.
     """
-    v = F.try_parse_json(json_text)
+    # The parser stops after the first value.  Inside a list with a closing mark, text after the object is an error
+    # or pushes the mark from its place.
+    listed = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f', "{_CLOSING_MARK}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == _CLOSING_MARK
+    v = F.when(whole, F.variant_get(listed, "$[0]", "variant"))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     id_t = F.schema_of_variant(F.variant_get(v, f"$.{id_field}", "variant"))
     user_t = F.schema_of_variant(F.variant_get(v, "$.user_id", "variant"))

@@ -8,8 +8,7 @@ worker, not once per row.
 ``hashing_encoder`` is the default: signed feature hashing of lower-cased
 word tokens (Weinberger et al., ICML 2009), L2-normalised.  It is lexical,
 needs no model files, and does not reproduce a pretrained sentence model's
-scores.  ``sentence_model_encoder`` wraps a sentence-transformers model when
-that library and the model are installed on the workers.
+scores.
 """
 
 from __future__ import annotations
@@ -49,20 +48,6 @@ def hashing_encoder(width: int = EMBEDDING_WIDTH) -> Callable[[], Encoder]:
     return make
 
 
-def sentence_model_encoder(model_name: str) -> Callable[[], Encoder]:
-    """Factory of a sentence-transformers encoder (loaded on each worker)."""
-
-    def make() -> Encoder:
-        try:
-            from sentence_transformers import SentenceTransformer
-        except ImportError as e:
-            raise RuntimeError("sentence-transformers is not installed on the workers") from e
-        model = SentenceTransformer(model_name)
-        return lambda texts: np.asarray(model.encode(texts), dtype=np.float32)
-
-    return make
-
-
 def embed_column(text: str, factory: Callable[[], Encoder]) -> F.Column:
     """``array<float>`` embedding of a text column, one Arrow batch at a time."""
 

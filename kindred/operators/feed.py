@@ -9,9 +9,13 @@ needs only a small number of posts per viewer.
 
 from __future__ import annotations
 
+import math
+import random
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .likes import valid_likes
 from .ordering import dense_index, rank_within
 
 FEED_SIZE = 5
@@ -76,7 +80,8 @@ def build_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, siz
 
     Feed posts are put in one seeded random order (a hash of the draw seed
     and the post id, numbered densely 0..n-1 without a global sort task).
-    Each viewer starts at a seeded random offset in that cyclic order and
+    Each viewer starts at a seeded random offset in that cyclic order, walks it
+    in seeded strides that share no divisor with its length, and
     takes the first ``size`` posts they neither wrote nor liked.  A random
     permutation restricted to a viewer's candidates is still uniform, so
     each feed is a uniform draw without replacement; only ``size`` plus the
@@ -101,10 +106,15 @@ def build_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, siz
         F.lit(n_posts),
         F.lit(size) + F.coalesce(F.col("n_liked"), F.lit(0)) + F.coalesce(F.col("n_own"), F.lit(0)),
     )
+    # Viewers step through the order in strides of their own, so neighbours in it do not always appear together.
+    drawn = random.Random(draw_seed)
+    strides = [s for s in (drawn.randint(1, n_posts) for _ in range(400)) if math.gcd(s, n_posts) == 1][:64] or [1]
+    own_stride = F.pmod(F.xxhash64(F.lit(draw_seed), F.lit("stride"), F.col("viewer_id")), F.lit(len(strides))) + 1
+    stride = F.element_at(F.array(*(F.lit(s).cast("bigint") for s in strides)), own_stride.cast("int"))
     start = F.pmod(F.xxhash64(F.lit(draw_seed), F.lit("viewer"), F.col("viewer_id")), F.lit(n_posts))
     walk = viewers.select(
-        "viewer_id", start.alias("__start"), F.explode(F.sequence(F.lit(0), span - 1)).alias("step")
-    ).select("viewer_id", "step", F.pmod(F.col("__start") + F.col("step"), F.lit(n_posts)).alias("pos"))
+        "viewer_id", start.alias("__start"), stride.alias("__stride"), F.explode(F.sequence(F.lit(0), span - 1)).alias("step")
+    ).select("viewer_id", "step", F.pmod(F.col("__start") + F.col("step") * F.col("__stride"), F.lit(n_posts)).alias("pos"))
     cand = walk.join(ranked, "pos").where(F.col("user_id") != F.col("viewer_id"))
     cand = cand.join(liked, ["viewer_id", "post_id"], "left_anti")
     w = Window.partitionBy("viewer_id").orderBy("step")
@@ -113,3 +123,19 @@ def build_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, siz
         .where(F.col("slot") <= size)
         .select("viewer_id", "slot", "post_id")
     )
+
+
+def refill_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, size: int = FEED_SIZE) -> DataFrame:
+    """Each viewer's feed after their latest like: ``viewer_id, slot, post_id, added``.
+
+    The liked post leaves the feed, the next candidate on the viewer's walk
+    comes in (``added``), and the other posts stay.  A like of a post that the
+    feed did not show changes nothing.  Only a post's first like counts.
+    """
+    liked = valid_likes(like_events).groupBy("viewer_id", "post_id").agg(F.min("liked_at").alias("first"))
+    latest = liked.groupBy("viewer_id").agg(F.max_by("post_id", F.struct("first", "post_id")).alias("latest"))
+    joined = like_events.join(latest, "viewer_id", "left")
+    before = joined.withColumn("post_id", F.when(~F.col("post_id").eqNullSafe(F.col("latest")), F.col("post_id"))).drop("latest")
+    shown = build_feeds(feed, before, draw_seed, size).select("viewer_id", "post_id", F.lit(True).alias("shown"))
+    now = build_feeds(feed, like_events, draw_seed, size)
+    return now.join(shown, ["viewer_id", "post_id"], "left").select("viewer_id", "slot", "post_id", F.col("shown").isNull().alias("added"))

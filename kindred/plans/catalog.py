@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "dedup_likes": feed_jobs.dedup_likes,
     "resolve_likes": feed_jobs.resolve_likes,
     "build_feeds": feed_jobs.build_feeds,
+    "refill_feeds": feed_jobs.refill_feeds,
     "upsert_posts": store_jobs.upsert_posts,
     "lookup_posts": store_jobs.lookup_posts,
     "compact_pair_log": store_jobs.compact_pair_log,

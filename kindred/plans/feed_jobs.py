@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import feed as FD
 from ..operators import likes as L
 from ..sources import feed as S
-from ..sources.tables import read_table
+from ..sources.tables import read_if_present, read_table, table_path
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid feed line as a typed post; repeats stay."""
-    return S.decode_feed_lines(read_table(spark, tables_dir, "feed_lines"))
+    """Every valid feed line as a typed post; repeats stay.  A feed that does not exist has no posts."""
+    lines = read_if_present(spark, table_path(tables_dir, "feed_lines"))
+    return S.empty_feed_posts(spark) if lines is None else S.decode_feed_lines(lines)
 
 
 def list_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +47,9 @@ def build_feeds(spark: SparkSession, tables_dir: str, draw_seed: int = 0) -> Dat
     """A feed of up to five random posts per viewer that they neither wrote nor liked."""
     feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
     return FD.build_feeds(feed, read_table(spark, tables_dir, "like_events"), draw_seed)
+
+
+def refill_feeds(spark: SparkSession, tables_dir: str, draw_seed: int = 0) -> DataFrame:
+    """Every viewer's feed after their latest like, and which post came in for the liked one."""
+    feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
+    return FD.refill_feeds(feed, read_table(spark, tables_dir, "like_events"), draw_seed)

@@ -6,13 +6,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.likes import valid_likes
 from ..operators.recommend import recommend_for_viewers
+from ..sources.tables import read_if_present
 
 
 def distinct_like_updates(likes: DataFrame) -> DataFrame:
@@ -113,13 +113,8 @@ def recommendation_writer(pairs: DataFrame, out_dir: str, k: int = 5):
 
 def current_recommendations(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each viewer's rows from the epoch of their latest seed change."""
-    try:
-        viewers = spark.read.parquet(f"{out_dir}/viewers")
-    except AnalysisException:
+    viewers, recs = (read_if_present(spark, f"{out_dir}/{name}") for name in ("viewers", "recs"))
+    if viewers is None or recs is None:
         return spark.createDataFrame([], "viewer_id string, seed_post_id long, rank int, user_id string, score double")
     last = viewers.groupBy("viewer_id").agg(F.max("epoch").alias("epoch"))
-    try:
-        recs = spark.read.parquet(f"{out_dir}/recs")
-    except AnalysisException:
-        return spark.createDataFrame([], "viewer_id string, seed_post_id long, rank int, user_id string, score double")
     return recs.join(last, ["viewer_id", "epoch"], "inner").select("viewer_id", "seed_post_id", "rank", "user_id", "score")
