@@ -131,6 +131,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     name, columns = free_name(docs, "repeated_chunks"), docs.columns
     marks = repeated_chunks(docs, id_col, text_col).groupBy(F.col("id").alias(id_col)).agg(F.collect_list("chunk").alias(name))
+    marks = marks.where(F.array_min(name) < LINE)  # without a repeated chunk nothing is removed
     marked = join_stored(docs, marks, id_col, "left", 48 + 8 * F.size(name)).select(*columns, name)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
