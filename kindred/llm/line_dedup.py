@@ -3,14 +3,17 @@
 A rolling hash over the hashes of neighbouring lines says where a chunk ends,
 so the same lines form the same chunks wherever they stand in a text.  A line
 of ``LONG_LINE`` words or more is a passage by itself and a chunk of its own.
-Chunks that several places share are compared byte by byte; all but the first
-place lose them.  A passage seldom begins where a chunk does, so its removal
-reaches out to the neighbouring lines that are repeated themselves.
+A passage of few lines may hold no whole chunk, so the shortest run of lines
+with ``MIN_WORDS`` words is looked up from every line too.  Chunks and runs that
+several places share are compared by their bytes, longer ones by a digest of
+256 bits; all but the first place lose them.  The removal of a passage reaches
+out to the neighbouring lines that are repeated themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ DIVISOR = 3
 LONG_LINE = 40
 #: Neighbouring repeated lines are removed if they have so many words together.
 MIN_WORDS = 40
-#: Added to the number of a line, to tell it from the number of a chunk.
-LINE = 1 << 30
+#: Added to the number of a line, and to that of the line a run begins with, to tell them from the number of a chunk.
+LINE, RUN = 1 << 30, 1 << 29
+#: Longer contents are compared by a digest of so many bytes.
+DIGEST = 32
 
 
 def chunk_lines(text: bytes) -> tuple[list[bytes], list[int]]:
@@ -59,21 +64,43 @@ def chunk_lines(text: bytes) -> tuple[list[bytes], list[int]]:
     return chunks, sizes
 
 
-def parts_of(text: bytes) -> list[tuple[int, int, bytes]]:
-    """Place, hash and bytes of every chunk and every line with words; lines have hashes apart from those of chunks."""
-    chunks = [(i, xxhash.xxh64_intdigest(c), c) for i, c in enumerate(chunk_lines(text)[0])]
-    return chunks + [(LINE + i, xxhash.xxh64_intdigest(x, 1), x) for i, x in enumerate(text.split(b"\n")) if x.strip()]
+def runs_of(lines: list[bytes]) -> dict[int, np.ndarray]:
+    """By first line, the lines of the shortest run from there that has ``MIN_WORDS`` words; lines without words are passed over.
+
+    Runs that reach a long line are left out, since that line is a chunk.
+    """
+    sizes = np.array([len(x.split()) for x in lines])
+    worded = np.flatnonzero(sizes)
+    sizes = sizes[worded]
+    total = np.cumsum(sizes)
+    last = np.searchsorted(total, total - sizes + MIN_WORDS)
+    return {int(worded[i]): worded[i : j + 1] for i, j in enumerate(last.tolist()) if j < len(worded) and sizes[j] < LONG_LINE}
+
+
+def parts_of(text: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Place, hash and bytes of every chunk, run and line with words; each of the three has hashes of its own."""
+    lines = text.split(b"\n")
+    for i, chunk in enumerate(chunk_lines(text)[0]):
+        yield i, xxhash.xxh64_intdigest(chunk), chunk
+    for i, line in enumerate(lines):
+        if line.strip():
+            yield LINE + i, xxhash.xxh64_intdigest(line, 1), line
+    for i, run in runs_of(lines).items():
+        joined = b"\n".join([lines[k] for k in run])
+        yield RUN + i, xxhash.xxh64_intdigest(joined, 2), joined
 
 
 def drop_repeats(text: bytes, repeated: list[int]) -> bytes:
-    """``text`` without the repeated lines around repeated chunks, where they have ``MIN_WORDS`` words or more."""
+    """``text`` without the repeated lines in and around repeated chunks and runs, where they have ``MIN_WORDS`` words or more."""
     lines = text.split(b"\n")
     sizes = np.array([len(x.split()) for x in lines])
     ends = np.cumsum([c.count(b"\n") + 1 for c in chunk_lines(text)[0]])
-    core, gone = np.zeros(len(lines), bool), sizes == 0
+    core, gone, runs = np.zeros(len(lines), bool), sizes == 0, runs_of(lines)
     for place in repeated:
         if place >= LINE:
             gone[place - LINE : place - LINE + 1] = True
+        elif place >= RUN:
+            core[runs.get(place - RUN, [])] = True
         elif place < len(ends):
             core[ends[place - 1] if place else 0 : ends[place]] = True
     gone |= core
@@ -85,7 +112,7 @@ def drop_repeats(text: bytes, repeated: list[int]) -> bytes:
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, chunk)`` for each chunk or line whose bytes stand earlier too; earlier means a smaller id, then place.
+    """``(id, chunk)`` for each chunk, run or line whose bytes stand earlier too; earlier means a smaller id, then place.
 
     Rows that repeat an id count as one document; rows without an id are left out.
     """
@@ -95,7 +122,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text_"):
-                found = [parts_of(t) if t else [] for t in as_bytes(part, "text_")]
+                found = [[p[:2] for p in parts_of(t)] if t else [] for t in as_bytes(part, "text_")]
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found]))
                 places = pa.array([p[0] for own in found for p in own], pa.int32())
                 hashes = np.array([p[1] for own in found for p in own], np.uint64).view(np.int64)
@@ -106,11 +133,11 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for part in slices(batch, "text_"):
                 hashes, own = [], []
                 for text, marks in zip(as_bytes(part, "text_"), part.column("marks").to_pylist()):
-                    found = {place: content for place, _, content in parts_of(text)}
-                    for mark in marks:
-                        if mark["chunk"] in found:  # a repeated id may carry another text
-                            hashes.append(mark["hash"])
-                            own.append(found[mark["chunk"]])
+                    wanted = {mark["chunk"]: mark["hash"] for mark in marks}
+                    for place, _, content in parts_of(text):
+                        if place in wanted:  # a repeated id may carry another text
+                            hashes.append(wanted[place])
+                            own.append(content if len(content) <= DIGEST else blake2b(content, digest_size=DIGEST).digest())
                 yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(own, pa.binary())], names=["hash", "bytes"])
 
     chunks = materialize(fields.mapInArrow(hashed, f"id {kind}, chunk int, hash bigint"))
@@ -131,7 +158,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     name, columns = free_name(docs, "repeated_chunks"), docs.columns
     marks = repeated_chunks(docs, id_col, text_col).groupBy(F.col("id").alias(id_col)).agg(F.collect_list("chunk").alias(name))
-    marks = marks.where(F.array_min(name) < LINE)  # without a repeated chunk nothing is removed
+    marks = marks.where(F.array_min(name) < LINE)  # without a repeated chunk or run nothing is removed
     marked = join_stored(docs, marks, id_col, "left", 48 + 8 * F.size(name)).select(*columns, name)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,6 +111,16 @@ def test_repeated_passages_stay_once(spark):
     assert line_dedup.remove_repeats(frame(spark, docs).limit(0)).count() == 0
 
 
+def test_repeated_passages_of_few_lines_are_found_between_other_lines(spark):
+    docs = []
+    for k in range(25):
+        lines = [" ".join(f"p{k}line{i}word{j}" for j in range(18)) for i in range(3)]
+        docs += ["\n".join([f"before {k}", *lines, f"after {k}"]), "\n".join([f"other start {k}", lines[0], "", *lines[1:], f"other end {k}"])]
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeats(frame(spark, docs)).collect()}
+    assert [rows[i] for i in range(0, 50, 2)] == docs[::2]
+    assert [rows[i] for i in range(1, 50, 2)] == [f"other start {k}\nother end {k}" for k in range(25)]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     docs = [*invented(4, 150), None, "", LONG, "It's  ÀB<|endoftext|> <|ENDOFTEXT|>12.,b Á xİ !", "a" * 5000]
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
