@@ -61,7 +61,7 @@ class Encoder:
         rest = []
         for word in new:
             core = word.rstrip(MARKS)
-            if not core.isalpha():  # ASCII letters only
+            if not (core.isalpha() and core.islower()):  # ASCII letters only; the tokenizer lower-cases the others
                 rest.append(word)
                 continue
             ids = self.known.get(core) or self.plain(core)

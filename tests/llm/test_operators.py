@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from kindred.llm import (
     decontaminate, jobs, language_id, language_model, licenses, line_dedup, packing, pages, quality, simhash, toxicity,
@@ -141,6 +141,14 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack_documents(frame(spark, docs).limit(0), jobs.tokenizer_path()).count() == 0
 
 
+def test_capitals_beside_a_mark_get_the_tokens_of_lower_case():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "plain": 2, "word": 3, "<|": 4, ".": 5}, "?"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+    texts = ["Plain WORD. <| word", "Plain WORD."]
+    found = packing.Encoder(tokenizer.to_str(), 1).encode([t.encode() for t in texts])
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in found] == [[*tokenizer.encode(t).ids, 1] for t in texts] == [[2, 3, 5, 4, 3, 1], [2, 3, 5, 1]]
+
+
 def test_toxicity_on_held_out_rows():
     draw = random.Random(5)
     texts, toxic = invented(5, 900), []
