@@ -214,6 +214,17 @@ def test_page_text(spark):
     assert found == {0: "Té a bc & d e", 1: "", 2: "", **{i + 3: t for i, t in enumerate(own)}}
 
 
+def test_a_notice_is_removed_on_a_large_host_too(spark, monkeypatch):
+    monkeypatch.setattr(pages, "HOST_PAGES", 4)
+    own = [" ".join(f"own{i}x{j}" for j in range(20)) for i in range(60)]
+    notice = "<p>This shop is closed on all days of the coming week</p>"
+    twice = "<p>Only two of the pages have this sentence of ten words</p>"
+    html = [page((notice if i % 10 == 0 else twice if i in (1, 2) else "") + f"<div>{t}</div>") for i, t in enumerate(own)]
+    rows = spark.createDataFrame([(i, "http://h.example/x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract_text(rows).collect()}
+    assert found == {i: (twice[3:-4] + " " if i in (1, 2) else "") + t for i, t in enumerate(own)}
+
+
 def test_page_languages(spark):
     draw = random.Random(9)
     say = {"aa": lambda: " ".join("".join(draw.choices("abcd", k=5)) for _ in range(30)), "bb": lambda: " ".join("".join(draw.choices("wxyz", k=5)) for _ in range(30))}
