@@ -256,6 +256,16 @@ def test_language_model_counts_and_normalisation(spark, monkeypatch):
     assert language_model.score_texts(table, language_model.learn(table.limit(0))).where(F.col("n_known") == 0).count() == len(docs)
 
 
+def test_language_model_grows_with_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEPS", 5)
+    monkeypatch.setattr(language_model, "OWN_KINDS", 10)
+    own = []
+    for words in (400, 10_000):
+        model = language_model.learn(spark.createDataFrame([(" ".join(f"w{i}" for i in range(words)),)], "text string"))
+        own.append(int((model.own_kinds > 0).sum()))
+    assert own == [40, 200]
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark):
     import corpus_pipeline
 
