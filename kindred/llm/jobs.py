@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm import (
-    decontaminate, language_id, language_model, licenses, line_dedup, packing, pages, quality, simhash, toxicity,
+    decontaminate, language_id, language_model, licenses, line_dedup, packing, pages, quality, search, simhash, toxicity, url_rules,
+    whitening,
 )
 from kindred.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
+#: Sites and sections to take or leave, by host and path.
+SITE_RULES = (
+    url_rules.Rule("org/", url_rules.ALLOW), url_rules.Rule("example.org/es/", url_rules.BLOCK),
+    url_rules.Rule("example.org/en/1", url_rules.BLOCK), url_rules.Rule("com/fr/", url_rules.ALLOW),
+    url_rules.Rule("com/de/", url_rules.BLOCK),
+)
+
 
 def tokenizer_path() -> str:
     """The tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
@@ -90,3 +98,26 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_model.learn(docs.where(~held_out))
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what a corpus knows about it."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in up to 32 whitened components; one row for each of them."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*(F.lit(x) for x in model.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take or leave every page, by its address alone."""
+    judged = url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
