@@ -66,4 +66,5 @@ JOBS: dict[str, Job] = {
     "follow_feed": stream_jobs.follow_feed,
     "dedup_like_stream": stream_jobs.dedup_like_stream,
     "like_stream_recommendations": stream_jobs.like_stream_recommendations,
+    "recommend_from_stream": stream_jobs.recommend_from_stream,
 }

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.likes import valid_likes
-from ..operators.recommend import recommend_for_viewers
+from ..operators.recommend import recommend_for_seed_edges
+from ..sources.snapshots import SnapshotTable
 from ..sources.tables import read_if_present
 
 
@@ -87,16 +88,18 @@ def seed_changes(likes: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_writer(pairs: DataFrame, out_dir: str, k: int = 5):
+def recommendation_writer(pair_table: SnapshotTable, out_dir: str, k: int = 5):
     """``foreachBatch`` function: rank authors for the viewers whose seed
-    changed and record their rows under the micro-batch's epoch.  The viewer
+    changed and record their rows under the micro-batch's epoch.  Only the
+    pairs of their seeds are looked up in the stored pair table.  The viewer
     list is written too, so a viewer whose new seed yields nothing loses the
     old rows."""
 
     def write(seeds: DataFrame, epoch: int) -> None:
         seeds = seeds.persist()
         try:
-            recs = recommend_for_viewers(seeds, pairs, k)
+            edges = pair_table.read_keys(seeds.select(F.col("post_id").alias("seed_post_id")))
+            recs = recommend_for_seed_edges(seeds, edges, k)
             for name, df in (("viewers", seeds.select("viewer_id", F.col("post_id").alias("seed_post_id"))), ("recs", recs)):
                 (
                     df.withColumn("epoch", F.lit(epoch))

@@ -14,14 +14,14 @@ from kindred.sources.tables import read_if_present
 from .conftest import tables
 
 STREAMS = ["raw_message_archive", "dedup_post_stream", "enrich_post_stream", "similarity_stream",
-           "similarity_stream_touched", "follow_feed", "dedup_like_stream", "like_stream_recommendations"]
+           "similarity_stream_touched", "follow_feed", "dedup_like_stream", "like_stream_recommendations", "recommend_from_stream"]
 
 
 @pytest.fixture(scope="module")
 def split_tables(spark, tmp_path_factory):
     """The small tables again, each in three part files."""
     out = str(tmp_path_factory.mktemp("split"))
-    for name in ("post_messages", "post_embeddings", "hash_planes", "feed_lines", "like_events", "pair_log"):
+    for name in ("post_messages", "post_embeddings", "hash_planes", "feed_lines", "like_events", "pair_log", "recommend_requests"):
         spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
     return out
 
