@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,52 +91,90 @@ def build_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, siz
     gives the same feeds on any partitioning; a new seed is a refresh.
     """
     posts = feed.select("post_id", "user_id")
+    likes = like_events.where(F.col("viewer_id").isNotNull() & F.col("post_id").isNotNull())
+    liked = likes.select("viewer_id", "post_id").distinct().join(posts.select("post_id"), "post_id", "left_semi")
+    n_liked = liked.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("n_liked"))
+    steps = _viewers(like_events).join(n_liked, "viewer_id", "left").select(
+        "viewer_id", (F.lit(size) + F.coalesce(F.col("n_liked"), F.lit(0))).alias("n_steps"))
+    cand = random_walks(feed, steps, draw_seed).join(liked, ["viewer_id", "post_id"], "left_anti")
+    w = Window.partitionBy("viewer_id").orderBy("step")
+    return (
+        cand.withColumn("slot", F.row_number().over(w).cast("int"))
+        .where(F.col("slot") <= size)
+        .select("viewer_id", "slot", "post_id")
+    )
+
+
+def random_walks(feed: DataFrame, viewers: DataFrame, draw_seed: int) -> DataFrame:
+    """The first ``n_steps`` posts of others on each viewer's walk through the feed, or all there are:
+    ``viewer_id, step, post_id``, with gaps between steps where the viewer's own posts lie.
+
+    All walks follow one seeded random order of the posts, each from a start
+    and in strides of its own.  ``viewers`` has ``viewer_id`` and ``n_steps``.
+    """
+    posts = feed.select("post_id", "user_id")
     n_posts = posts.count()
-    spark = feed.sparkSession
     if n_posts == 0:
-        return spark.createDataFrame([], "viewer_id string, slot int, post_id bigint")
+        return viewers.select("viewer_id", F.lit(0).alias("step"), F.lit(0).cast("bigint").alias("post_id")).limit(0)
     order = posts.withColumn("__h", F.xxhash64(F.lit(draw_seed), F.col("post_id")))
     ranked = dense_index(order, ["__h", "post_id"], "pos").select("pos", "post_id", "user_id")
-
-    likes = like_events.where(F.col("viewer_id").isNotNull() & F.col("post_id").isNotNull())
-    liked = likes.select("viewer_id", "post_id").distinct().join(posts.select("post_id"), "post_id", "left_semi")
-    n_liked = liked.groupBy("viewer_id").agg(F.count(F.lit(1)).alias("n_liked"))
     n_own = posts.groupBy(F.col("user_id").alias("viewer_id")).agg(F.count(F.lit(1)).alias("n_own"))
-    viewers = _viewers(like_events).join(n_liked, "viewer_id", "left").join(n_own, "viewer_id", "left")
-    span = F.least(
-        F.lit(n_posts),
-        F.lit(size) + F.coalesce(F.col("n_liked"), F.lit(0)) + F.coalesce(F.col("n_own"), F.lit(0)),
-    )
+    span = F.least(F.lit(n_posts), F.col("n_steps") + F.coalesce(F.col("n_own"), F.lit(0)))
     # Viewers step through the order in strides of their own, so neighbours in it do not always appear together.
     drawn = random.Random(draw_seed)
     strides = [s for s in (drawn.randint(1, n_posts) for _ in range(400)) if math.gcd(s, n_posts) == 1][:64] or [1]
     own_stride = F.pmod(F.xxhash64(F.lit(draw_seed), F.lit("stride"), F.col("viewer_id")), F.lit(len(strides))) + 1
     stride = F.element_at(F.array(*(F.lit(s).cast("bigint") for s in strides)), own_stride.cast("int"))
     start = F.pmod(F.xxhash64(F.lit(draw_seed), F.lit("viewer"), F.col("viewer_id")), F.lit(n_posts))
-    walk = viewers.select(
+    walk = viewers.join(n_own, "viewer_id", "left").select(
         "viewer_id", start.alias("__start"), stride.alias("__stride"), F.explode(F.sequence(F.lit(0), span - 1)).alias("step")
     ).select("viewer_id", "step", F.pmod(F.col("__start") + F.col("step") * F.col("__stride"), F.lit(n_posts)).alias("pos"))
-    cand = walk.join(ranked, "pos").where(F.col("user_id") != F.col("viewer_id"))
-    cand = cand.join(liked, ["viewer_id", "post_id"], "left_anti")
-    w = Window.partitionBy("viewer_id").orderBy("step")
-    return (
-        cand.withColumn("slot", F.row_number().over(w).cast("int"))
-        .where(F.col("slot") <= size)
-        .select("viewer_id", "slot", "post_id")
-    )
+    return walk.join(ranked, "pos").where(F.col("user_id") != F.col("viewer_id")).select("viewer_id", "step", "post_id")
+
 
+def refill_feeds(
+    feed: DataFrame, like_events: DataFrame, impressions: DataFrame, draw_seed: int = 0, size: int = FEED_SIZE
+) -> DataFrame:
+    """The feed after each like: ``viewer_id, liked_at, liked_post_id, added_post_id, feed``.
 
-def refill_feeds(feed: DataFrame, like_events: DataFrame, draw_seed: int = 0, size: int = FEED_SIZE) -> DataFrame:
-    """Each viewer's feed after their latest like: ``viewer_id, slot, post_id, added``.
+    ``impressions`` (``viewer_id, slot, post_id, shown_at``) say which posts a
+    viewer was shown at each drawing.  A like of a post that is on show removes
+    it and puts the next post of the viewer's random walk at the end: one that
+    they neither wrote nor liked so far, and that is not on show.  If none
+    remains, ``added_post_id`` is null and the feed gets shorter.  Later likes may
+    concern posts that came in this way.  Only a post's first like counts, and
+    a drawing comes before a like at the same moment.
 
-    The liked post leaves the feed, the next candidate on the viewer's walk
-    comes in (``added``), and the other posts stay.  A like of a post that the
-    feed did not show changes nothing.  Only a post's first like counts.
+    One viewer's drawings, likes and walk are replayed together, in time order.
     """
-    liked = valid_likes(like_events).groupBy("viewer_id", "post_id").agg(F.min("liked_at").alias("first"))
-    latest = liked.groupBy("viewer_id").agg(F.max_by("post_id", F.struct("first", "post_id")).alias("latest"))
-    joined = like_events.join(latest, "viewer_id", "left")
-    before = joined.withColumn("post_id", F.when(~F.col("post_id").eqNullSafe(F.col("latest")), F.col("post_id"))).drop("latest")
-    shown = build_feeds(feed, before, draw_seed, size).select("viewer_id", "post_id", F.lit(True).alias("shown"))
-    now = build_feeds(feed, like_events, draw_seed, size)
-    return now.join(shown, ["viewer_id", "post_id"], "left").select("viewer_id", "slot", "post_id", F.col("shown").isNull().alias("added"))
+    likes = valid_likes(like_events).groupBy("viewer_id", "post_id").agg(F.min("liked_at").alias("at"))
+    drawings = (
+        impressions.where(F.col("viewer_id").isNotNull())
+        .groupBy("viewer_id", F.col("shown_at").alias("at"))
+        .agg(F.sort_array(F.collect_set(F.struct("slot", "post_id")))["post_id"].alias("posts"))
+    )
+    events = likes.select("viewer_id", "at", F.array("post_id").alias("posts"), F.lit(True).alias("is_like")).unionByName(
+        drawings.withColumn("is_like", F.lit(False)))
+    # A walk passes over posts that were liked or are on show: at most one more for each like and each slot.
+    steps = likes.groupBy("viewer_id").agg((2 * F.count("*") + size).alias("n_steps"))
+    walk = random_walks(feed, steps, draw_seed).select(F.col("viewer_id").alias("walker"), "step", "post_id")
+    schema = "viewer_id string, liked_at timestamp, liked_post_id bigint, added_post_id bigint, feed array<bigint>"
+    return events.groupBy("viewer_id").cogroup(walk.groupBy("walker")).applyInPandas(_replay_likes, schema)
+
+
+def _replay_likes(events: pd.DataFrame, walk: pd.DataFrame) -> pd.DataFrame:
+    """The refills of one viewer."""
+    in_order = sorted(zip(events["at"], events["is_like"], events["posts"].map(list), events["viewer_id"]))
+    liked_at = {posts[0]: at for at, is_like, posts, _ in in_order if is_like}
+    candidates = iter(walk.sort_values("step")["post_id"].tolist())
+    shown, refills = [], []
+    for at, is_like, posts, viewer in in_order:
+        if not is_like:
+            shown = posts
+        elif posts[0] in shown:
+            shown = [p for p in shown if p != posts[0]]
+            added = next((c for c in candidates if c not in shown and not (c in liked_at and liked_at[c] <= at)), None)
+            shown = shown if added is None else [*shown, added]
+            refills.append((viewer, at, posts[0], added, shown))
+    found = pd.DataFrame(refills, columns=["viewer_id", "liked_at", "liked_post_id", "added_post_id", "feed"])
+    return found.astype({"added_post_id": "Int64"})

@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "resolve_likes": feed_jobs.resolve_likes,
     "build_feeds": feed_jobs.build_feeds,
     "refill_feeds": feed_jobs.refill_feeds,
+    "repair_feed_mirror": feed_jobs.repair_feed_mirror,
     "upsert_posts": store_jobs.upsert_posts,
     "lookup_posts": store_jobs.lookup_posts,
     "compact_pair_log": store_jobs.compact_pair_log,
@@ -67,4 +68,5 @@ JOBS: dict[str, Job] = {
     "dedup_like_stream": stream_jobs.dedup_like_stream,
     "like_stream_recommendations": stream_jobs.like_stream_recommendations,
     "recommend_from_stream": stream_jobs.recommend_from_stream,
+    "topic_health": stream_jobs.topic_health,
 }

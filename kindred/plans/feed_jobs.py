@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feed as FD
 from ..operators import likes as L
+from ..settings import new_work_dir
 from ..sources import feed as S
+from ..sources.messages import accepted_posts
 from ..sources.tables import read_if_present, read_table, table_path
 
 
@@ -50,6 +52,16 @@ def build_feeds(spark: SparkSession, tables_dir: str, draw_seed: int = 0) -> Dat
 
 
 def refill_feeds(spark: SparkSession, tables_dir: str, draw_seed: int = 0) -> DataFrame:
-    """Every viewer's feed after their latest like, and which post came in for the liked one."""
+    """Every viewer's feed after each like of a post it showed, and which post came in for the liked one."""
     feed = S.feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False)
-    return FD.refill_feeds(feed, read_table(spark, tables_dir, "like_events"), draw_seed)
+    return FD.refill_feeds(
+        feed, read_table(spark, tables_dir, "like_events"), read_table(spark, tables_dir, "feed_impressions"), draw_seed)
+
+
+def repair_feed_mirror(spark: SparkSession, tables_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Posts that reached the topic but not the feed, appended to the feed as JSON lines.
+
+    Repairs go to files of their own under ``feed_dir``, which belong to the feed from then on."""
+    feed_dir = feed_dir or f"{new_work_dir(spark, 'feed_repair')}/feed"
+    lines = read_table(spark, tables_dir, "feed_lines").unionByName(S.read_feed_files(spark, feed_dir))
+    return S.repair_feed(accepted_posts(read_table(spark, tables_dir, "post_messages")), lines, feed_dir)

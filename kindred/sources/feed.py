@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.posts_json import decode_post_json
 from ..schemas import FEED_LINE, FEED_POST
+from ..settings import materialize
+from .dump import encode_posts
+from .messages import first_arrivals
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -69,3 +72,24 @@ def feed_posts(feed_lines: DataFrame, with_text: bool = True) -> DataFrame:
         F.min_by(F.struct(*carried), F.struct("file_name", "line_no")).alias("f")
     )
     return first.select("post_id", *[F.col(f"f.{c}").alias(c) for c in carried])
+
+
+def missing_from_feed(posts: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Topic posts whose id no valid feed line has, from the first message of each: ``post_id, user_id, text``.
+
+    Ids are compared first, so only the texts of missing posts are shuffled.
+    """
+    present = decode_feed_lines(feed_lines).select("post_id")
+    missing = posts.select("post_id").distinct().join(present, "post_id", "left_anti")
+    return first_arrivals(posts.join(missing, "post_id", "left_semi")).select("post_id", "user_id", "text")
+
+
+def repair_feed(posts: DataFrame, feed_lines: DataFrame, feed_dir: str) -> DataFrame:
+    """Append the posts that the feed lacks to ``feed_dir``, in files of their own, and return them.
+
+    ``feed_lines`` are the lines of the whole feed, those of earlier repairs
+    included.  If a repair breaks off, the next one appends what is still missing.
+    """
+    missing = materialize(missing_from_feed(posts, feed_lines))
+    encode_posts(missing).select(F.col("value").cast("string").alias("value")).write.mode("append").text(feed_dir)
+    return missing

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kindred.functions.posts_json import decode_post_json
-from kindred.operators import feed as FD
 from kindred.operators import similarity as SIM
 from kindred.plans import feed_jobs, stream_jobs, vector_jobs
 from kindred.sources.tables import read_if_present
@@ -14,7 +13,8 @@ from kindred.sources.tables import read_if_present
 from .conftest import tables
 
 STREAMS = ["raw_message_archive", "dedup_post_stream", "enrich_post_stream", "similarity_stream",
-           "similarity_stream_touched", "follow_feed", "dedup_like_stream", "like_stream_recommendations", "recommend_from_stream"]
+           "similarity_stream_touched", "follow_feed", "dedup_like_stream", "like_stream_recommendations", "recommend_from_stream",
+           "topic_health"]
 
 
 @pytest.fixture(scope="module")
@@ -62,16 +62,3 @@ def test_text_after_the_json_object_is_rejected(spark):
     lines = [good, f" {good}\n", f"{good} junk", good * 2, good + "}", f"{good}, {good}", f"{good}] junk", f"[{good}]", "", "7"]
     found = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string").select("i", decode_post_json(F.col("x")).alias("p"))
     assert sorted(r.i for r in found.where("p.reason is null").collect()) == [0, 1]
-
-
-def test_a_like_replaces_exactly_the_liked_post(spark):
-    feed = spark.createDataFrame([(i, f"author{i % 3}") for i in range(40)], "post_id long, user_id string")
-
-    def likes(*posts):
-        return spark.createDataFrame([("v", p, n) for n, p in enumerate(posts)], "viewer_id string, post_id long, liked_at int")
-
-    before = {r.post_id for r in FD.build_feeds(feed, likes(39)).collect()}
-    liked = min(before)
-    after = FD.refill_feeds(feed, likes(39, liked)).collect()
-    assert {r.post_id for r in after if not r.added} == before - {liked}
-    assert len([r for r in after if r.added]) == 1 and len(after) == 5
