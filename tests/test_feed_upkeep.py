@@ -31,12 +31,13 @@ def test_refills_match_a_replay(spark):
     """Made-up likes and drawings: every like of a post on show is answered, by a post that the viewer could be given."""
     draw = random.Random(4)
     authors = {p: f"v{p % 6}" for p in range(30)}
-    drawings = [(v, t, draw.choices(range(32), k=draw.randint(1, 5))) for v in ("v0", "v1", "x") for t in range(0, 400, 15)]
-    likes = [(draw.choice(["v0", "v1", "x", "nobody"]), draw.randrange(32), draw.randrange(400)) for _ in range(300)]
+    viewers = [f"v{i}" for i in range(20)]
+    drawings = [(v, t, draw.choices(range(32), k=draw.randint(1, 5))) for v in viewers for t in range(0, 400, 50)]
+    likes = [(draw.choice([*viewers, "nobody"]), draw.randrange(32), draw.randrange(400)) for _ in range(1000)]
     shown = [(v, slot, p, minute(t)) for v, t, posts in drawings for slot, p in enumerate(posts)]
     feed = spark.createDataFrame(list(authors.items()), "post_id long, user_id string")
     impressions = spark.createDataFrame([*shown, *shown[:9], (None, 1, 3, minute(1))], IMPRESSIONS)
-    events = spark.createDataFrame([*((v, p, minute(t)) for v, p, t in likes), (None, 3, minute(2)), ("x", None, minute(2))], LIKES)
+    events = spark.createDataFrame([*((v, p, minute(t)) for v, p, t in likes), (None, 3, minute(2)), ("v7", None, minute(2))], LIKES)
     refills = defaultdict(list)
     for r in FD.refill_feeds(feed, events, impressions).collect():
         refills[r.viewer_id, r.liked_at.astimezone(timezone.utc), r.liked_post_id].append(r)
@@ -45,7 +46,7 @@ def test_refills_match_a_replay(spark):
     for v, p, t in likes:
         first[v, p] = min(t, first.get((v, p), t))
     answered = 0
-    for viewer in ("v0", "v1", "x", "nobody"):
+    for viewer in (*viewers, "nobody"):
         steps = [(t, 0, posts) for v, t, posts in drawings if v == viewer]
         steps += [(t, 1, p) for (v, p), t in first.items() if v == viewer]
         now, given = [], set()
