@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.texts import ALNUM_LOWER, as_bytes, slices
+from kindred.llm.texts import ALNUM_LOWER, as_bytes, ship, slices
 
 #: Benchmark text held in memory at once; a larger benchmark takes more passes.
 BLOCK_CHARS = 16 << 20
@@ -130,7 +130,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, min_words: int)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(n)) == k).toArrow()
         found = sorted(zip(rows["i"].to_pylist(), (t.encode() for t in rows["t"].to_pylist())), key=lambda r: (r[0] is None, r))
-        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(found, min_words))
+        yield ship(benchmark, BenchmarkIndex(found, min_words))
 
 
 def find_matches(
@@ -150,9 +150,10 @@ def find_matches(
         last = k == len(blocks) - 1
 
         def search(batches: Iterator[pa.RecordBatch], index=index, last=last) -> Iterator[pa.RecordBatch]:
+            own = index()
             for batch in batches:
                 for part in slices(batch, "text_"):
-                    n_words, found = match_texts(index.value, as_bytes(part, "text_"))
+                    n_words, found = match_texts(own, as_bytes(part, "text_"))
                     old = part.column("matches").to_pylist()
                     both = [a + b if a else b for a, b in zip(old, found)]
                     text = pa.nulls(part.num_rows, part.column("text_").type) if last else part.column("text_")
@@ -184,9 +185,10 @@ def remove_contaminated(
     for index in _blocks(benchmark, item_col, item_text_col, min_words):
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            own = index()
             for batch in batches:
                 for part in slices(batch, text_col):
-                    _, found = match_texts(index.value, as_bytes(part, text_col))
+                    _, found = match_texts(own, as_bytes(part, text_col))
                     yield part.filter(pa.array([not m for m in found], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)

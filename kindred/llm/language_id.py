@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm.hashing import MIX, eight_bytes
 from kindred.llm.pages import extract_text, host_of
-from kindred.llm.texts import as_bytes, slices
+from kindred.llm.texts import as_bytes, ship, slices
 from kindred.settings import materialize
 
 BITS = 13
@@ -86,14 +86,15 @@ def identify_languages(pages: DataFrame, profiles: TextProfiles, id_col: str = "
     n, names = len(profiles.languages), texts.columns
     if not n:
         return texts.select(*names[:2], F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("text_lang"))
-    shared = pages.sparkSession.sparkContext.broadcast(profiles)
+    shipped = ship(pages, profiles)
     schema = texts.select(*names[:2], "language", F.lit(None).cast("array<double>").alias("likely"), F.lit(True).alias("has_text")).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = shipped()
         for batch in batches:
             for part in slices(batch, "text"):
                 own = as_bytes(part, "text")
-                likely = pa.array(list(shared.value.likelihoods(own)), pa.list_(pa.float64()))
+                likely = pa.array(list(learned.likelihoods(own)), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), part.column("language"), likely, pa.array([bool(t) for t in own])], names=schema.names)
 
     def normal(logs):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm.calibration import sigmoid
 from kindred.llm.hashing import MIX, eight_bytes, low_bytes, word_hashes, word_spans
-from kindred.llm.texts import as_bytes, slices
+from kindred.llm.texts import as_bytes, ship, slices
 from kindred.settings import materialize
 
 #: Kinds by last letters, and the least number of words with a kind of their own.
@@ -143,13 +143,14 @@ def learn(docs: DataFrame, text_col: str = "text", seed: int = 3) -> LanguageMod
 
 def count_pairs(texts: DataFrame, model: LanguageModel, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair of kinds that follow each other and how often, over all texts; a text begins after an end."""
-    shared = texts.sparkSession.sparkContext.broadcast(LanguageModel(None, model.words, model.times, model.own_kinds))
+    shipped = ship(texts, LanguageModel(None, model.words, model.times, model.own_kinds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shipped()
         for batch in batches:
             for part in slices(batch, "text_"):
                 hashes, kinds, _ = tokens_of(as_bytes(part, "text_"))
-                kinds = shared.value.kinds(hashes, kinds, *shared.value.look_up(hashes))
+                kinds = own.kinds(hashes, kinds, *own.look_up(hashes))
                 pairs, times = np.unique(np.append(END, kinds[:-1]) * size + kinds, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "n"])
 
@@ -201,13 +202,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     A null or empty text has its end only.  Rows that repeat an id are scored
     together, as several texts; rows without an id are as well.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        LanguageModel(None, model.words, model.times, model.own_kinds, before=model.before, after=model.after, sizes=model.sizes))
+    shipped = ship(
+        docs, LanguageModel(None, model.words, model.times, model.own_kinds, before=model.before, after=model.after, sizes=model.sizes))
     fields = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text_"))
     kind = fields.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = shipped()
         names = ["id", "word", "times", "tokens", "known", "logs", "model"]
         for batch in batches:
             for part in slices(batch, "text_"):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm.calibration import platt_scaling, sigmoid
 from kindred.llm.hashing import MIX, eight_bytes, word_hashes, word_spans
-from kindred.llm.texts import as_bytes, slices
+from kindred.llm.texts import as_bytes, ship, slices
 
 #: Words have the lower half of the weights, characters the upper half.
 HALF_BITS = 16
@@ -67,11 +67,12 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     ends = np.cumsum([len(t) + 8 for t in texts])
     starts, lengths = word_spans(buffer)
     hashes = word_hashes(buffer, starts, lengths)
-    words = (hashes * MIX >> down).astype(np.int32)
-    words[1:][hashes[1:] == hashes[:-1]] = 0  # any word said twice in a row
+    words, text = (hashes * MIX >> down).astype(np.int32), np.searchsorted(ends, starts, "right")
+    words[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])] = 0  # any word said twice in a row
     runs = eight_bytes(buffer)[: ends[-1]] & np.uint64(0xFFFFFF)
+    runs[ends - 1] = runs[ends - 2] = 0x202020  # where the next text comes into view, spaces go on
     characters = (runs * MIX >> down).astype(np.int32) + (1 << HALF_BITS)
-    return words, np.searchsorted(ends, starts, "right"), characters, np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+    return words, text, characters, np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
 
 
 @dataclass
@@ -152,16 +153,17 @@ def judge_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     ``kept`` needs a score of ``threshold`` besides.  A null text counts as
     empty.  Repeated rows and null ids are judged like any other row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(docs, model)
     fields = docs.select(F.col(id_col), F.col(text_col).alias("text_"))
     schema = fields.select(fields.columns[0], *(F.lit(None).cast("bigint").alias(c) for c in COUNTS), F.lit(0.0).alias("score")).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shipped()
         for batch in batches:
             for part in slices(batch, "text_", 1 << 20):
                 texts = as_bytes(part, "text_")
                 counts = [pa.array(c, pa.int64()) for c in zip(*map(text_counts, texts))]
-                yield pa.RecordBatch.from_arrays([part.column(0), *counts, pa.array(shared.value.scores(texts), pa.float64())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *counts, pa.array(own.scores(texts), pa.float64())], names=schema.names)
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     out = fields.mapInArrow(judge, schema).withColumn("base_failed", failed)

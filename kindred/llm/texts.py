@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def join_stored(left: DataFrame, right: DataFrame, on: str, how: str, size: Colu
     return left.join(F.broadcast(right) if total <= BROADCAST_BYTES else right.hint("merge"), on, how)
 
 
+def ship(df: DataFrame, model: Any) -> Callable[[], Any]:
+    """A function that gives tasks ``model``, to be called once in each; workers need not have its class installed."""
+    pickled = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(pickled.value)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm.calibration import platt_scaling, sigmoid
 from kindred.llm.hashing import word_features
-from kindred.llm.texts import as_bytes, slices
+from kindred.llm.texts import as_bytes, ship, slices
 
 TABLE_BITS = 19
 WIDTHS = (1, 2, 3)
@@ -53,13 +53,15 @@ class ToxicityModel:
         starts = np.searchsorted(text, np.arange(n)) + PAD * np.arange(n)
         return words, starts
 
-    def answers(self, words: np.ndarray) -> list[np.ndarray]:
-        """What each filter says at each place."""
-        out = []
+    def answers(self, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """What each filter says at each place; never the strongest where it would reach into the next text."""
+        ends, out = np.append(starts[1:], len(words)), []
         for width, own in zip(WIDTHS, self.filters):
             said = words @ own[0]
             for k in range(1, width):
                 said[:-k] += words[k:] @ own[k]
+            for k in range(1, width):
+                said[ends - k] = -np.inf
             out.append(said)
         return out
 
@@ -67,7 +69,7 @@ class ToxicityModel:
         if not texts:
             return np.zeros(0)
         words, starts = self.layout(*word_features(texts, TABLE_BITS), len(texts))
-        pooled = np.concatenate([np.maximum.reduceat(a, starts) for a in self.answers(words)], 1)
+        pooled = np.concatenate([np.maximum.reduceat(a, starts) for a in self.answers(words, starts)], 1)
         return np.maximum(pooled + self.bias, 0) @ self.weights + self.offset
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -76,16 +78,20 @@ class ToxicityModel:
 
 
 def train(texts: list[bytes], toxic: np.ndarray, languages: list[str | None], epochs: int = 4, seed: int = 7) -> ToxicityModel:
-    """Fit on labelled texts.  With labels of one kind only, every score is near the share of toxic rows."""
+    """Fit on labelled texts.
+
+    With labels of one kind only, every score is near the share of toxic rows
+    and no text reaches the threshold; without any labels the score is 0.25.
+    """
     draw = np.random.default_rng(seed)
     size = FILTERS * len(WIDTHS)
     model = ToxicityModel(
         np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32),
         [draw.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
         np.zeros(size, np.float32), np.full(size, 0.3, np.float32), 0.0)
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    share = (toxic.sum() + 0.5) / (len(toxic) + 2)
     if not 0 < toxic.sum() < len(toxic):
-        model.offset = float(np.log(share / (1 - share)))
+        model.offset, model.threshold = float(np.log(share / (1 - share))), np.inf
         return model
     aside = draw.random(len(texts)) < 0.25
     own = np.flatnonzero(~aside)
@@ -118,7 +124,7 @@ def step(model: ToxicityModel, features: list[np.ndarray], wanted: np.ndarray, r
     text = np.repeat(np.arange(n), [len(f) for f in features])
     words, starts = model.layout(rows, text, n)
     ends = np.append(starts[1:], len(words))
-    answers = model.answers(words)
+    answers = model.answers(words, starts)
     best = np.concatenate([np.array([a[s:e].argmax(0) + s for s, e in zip(starts, ends)]) for a in answers], 1)
     pooled = np.concatenate([np.take_along_axis(a, best[:, k * FILTERS : (k + 1) * FILTERS], 0) for k, a in enumerate(answers)], 1) + model.bias
     active = np.maximum(pooled, 0)
@@ -182,14 +188,15 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, score)`` for every row, from the whole text alone; null and empty texts get the score of no evidence."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(docs, model)
     fields = docs.select(F.col(id_col), F.col(text_col).alias("text_"))
     schema = fields.select(fields.columns[0], F.lit(0.0).alias("score")).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shipped()
         for batch in batches:
             for part in slices(batch, "text_", 1 << 20):
-                found = shared.value.scores(as_bytes(part, "text_"))
+                found = own.scores(as_bytes(part, "text_"))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.float64())], names=schema.names)
 
     return fields.mapInArrow(score, schema)
@@ -200,12 +207,12 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
 
     A null or rare language has the common threshold.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(docs, model)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shipped()
         for batch in batches:
             for part in slices(batch, text_col, 1 << 20):
-                own = shared.value
                 limits = [own.thresholds.get(x, own.threshold) for x in part.column(lang_col).to_pylist()]
                 yield part.filter(pa.array(own.scores(as_bytes(part, text_col)) < np.array(limits)))
 
