@@ -10,9 +10,11 @@ with it; each of those pads at most one sequence.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,13 @@ OPEN_WINDOWS = 16
 #: Left-over windows that one task of the second pass packs, about.
 MERGED_WINDOWS = 4096
 #: Words whose tokens a worker remembers.
-REMEMBERED = 150_000
-MARKS = b".,;:!?|"
+REMEMBERED = 300_000
+MARKS = punctuation.encode()
+#: Letters below this one have one form only, so lower-case words of them reach the tokenizer's model unchanged.
+FIRST_OTHER_LETTER = "\u0250"
+#: The model knows bytes as letters: those that Latin-1 prints stand for themselves, the others follow from U+0100 on.
+UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTED)}
 PIECE = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary, open boolean"
 
 
@@ -61,7 +68,7 @@ class Encoder:
         rest = []
         for word in new:
             core = word.rstrip(MARKS)
-            if not (core.isalpha() and core.islower()):  # ASCII letters only; the tokenizer lower-cases the others
+            if not (core.isalpha() and core.islower() or is_plain(core.decode())):  # bytes know ASCII letters only
                 rest.append(word)
                 continue
             ids = self.known.get(core) or self.plain(core)
@@ -72,12 +79,21 @@ class Encoder:
             self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(part, found))
 
     def plain(self, word: bytes) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], np.uint32).tobytes()
+        letters = word.decode() if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def marks(self, tail: bytes) -> bytes:
-        if tail not in self.tails:
-            self.tails[tail] = np.array(self.tokenizer.encode(tail.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
-        return self.tails[tail]
+        if tail in self.tails:
+            return self.tails[tail]
+        ids = np.array(self.tokenizer.encode(tail.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        if len(tail) < 4:
+            self.tails[tail] = ids
+        return ids
+
+
+def is_plain(word: str) -> bool:
+    """Whether the tokenizer takes a word as it is, in one piece."""
+    return word.isalpha() and word == word.lower() and max(word) < FIRST_OTHER_LETTER
 
 
 @lru_cache(1)
