@@ -145,7 +145,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     places = materialize(chunks.join(shared, "hash").select("id", "chunk", "hash", (place == F.col("first")).alias("is_first")))
     marks = places.groupBy("id").agg(F.collect_list(F.struct("chunk", "hash")).alias("marks"))
-    compared = join_stored(fields, marks, "id", "inner", 48 + 24 * F.size("marks")).select("id", "text_", "marks").mapInArrow(texts, "hash bigint, bytes binary")
+    compared = fields.join(marks.hint("merge"), "id").select("id", "text_", "marks").mapInArrow(texts, "hash bigint, bytes binary")
     clashes = compared.groupBy("hash", "bytes").agg(F.lit(1).alias("one")).groupBy("hash").count().where("count > 1").select("hash")
     return join_stored(places.where("not is_first"), clashes, "hash", "left_anti").select("id", "chunk").distinct()
 
@@ -159,7 +159,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     name, columns = free_name(docs, "repeated_chunks"), docs.columns
     marks = repeated_chunks(docs, id_col, text_col).groupBy(F.col("id").alias(id_col)).agg(F.collect_list("chunk").alias(name))
     marks = marks.where(F.array_min(name) < LINE)  # without a repeated chunk or run nothing is removed
-    marked = join_stored(docs, marks, id_col, "left", 48 + 8 * F.size(name)).select(*columns, name)
+    marked = docs.join(marks.hint("merge"), id_col, "left").select(*columns, name)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
