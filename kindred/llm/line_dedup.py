@@ -133,18 +133,19 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for part in slices(batch, "text_"):
                 hashes, own = [], []
                 for text, marks in zip(as_bytes(part, "text_"), part.column("marks").to_pylist()):
-                    wanted = {mark["chunk"]: mark["hash"] for mark in marks}
-                    for place, _, content in parts_of(text):
-                        if place in wanted:  # a repeated id may carry another text
-                            hashes.append(wanted[place])
+                    wanted = set(marks)
+                    for place, found, content in parts_of(text):
+                        if place in wanted:
+                            hashes.append(found)
                             own.append(content if len(content) <= DIGEST else blake2b(content, digest_size=DIGEST).digest())
-                yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(own, pa.binary())], names=["hash", "bytes"])
+                numbers = pa.array(np.array(hashes, np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays([numbers, pa.array(own, pa.binary())], names=["hash", "bytes"])
 
     chunks = materialize(fields.mapInArrow(hashed, f"id {kind}, chunk int, hash bigint"))
     place = F.struct("id", "chunk")
     shared = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     places = materialize(chunks.join(shared, "hash").select("id", "chunk", "hash", (place == F.col("first")).alias("is_first")))
-    marks = places.groupBy("id").agg(F.collect_list(F.struct("chunk", "hash")).alias("marks"))
+    marks = places.groupBy("id").agg(F.collect_list("chunk").alias("marks"))
     compared = fields.join(marks.hint("merge"), "id").select("id", "text_", "marks").mapInArrow(texts, "hash bigint, bytes binary")
     clashes = compared.groupBy("hash", "bytes").agg(F.lit(1).alias("one")).groupBy("hash").count().where("count > 1").select("hash")
     return join_stored(places.where("not is_first"), clashes, "hash", "left_anti").select("id", "chunk").distinct()
