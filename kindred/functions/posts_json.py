@@ -2,9 +2,10 @@
 
 A message is accepted when it is a JSON object whose ``tweet_id`` is an
 integer and whose ``user_id`` and ``text`` are strings.  Quoted ids, nulls,
-missing fields and malformed JSON are rejected with a reason.  Parsing uses
-Spark's VARIANT type so the JSON type of each field is checked exactly
-(``from_json`` would silently coerce a quoted id or a numeric user id).
+missing fields and malformed JSON are rejected with a reason.  The three
+fields are read as VARIANT, so that the JSON type of each is checked exactly
+(``from_json`` into plain types would coerce a quoted id or a numeric user id).
+Other fields are ignored, also where an object repeats them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ REASON_BAD_USER = "bad_user"
 REASON_BAD_TEXT = "bad_text"
 
 _CLOSING_MARK = "end of message"
+# Only what the JSON standard allows.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_post_json(json_text: Column, id_field: str = ID_FIELD) -> Column:
     """Struct ``(post_id bigint, user_id string, text string, reason string)``.
@@ -31,13 +35,10 @@ def decode_post_json(json_text: Column, id_field: str = ID_FIELD) -> Column:
     """
     # The parser stops after the first value.  Inside a list with a closing mark, text after the object is an error
     # or pushes the mark from its place.
-    listed = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(f', "{_CLOSING_MARK}"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string") == _CLOSING_MARK
-    v = F.when(whole, F.variant_get(listed, "$[0]", "variant"))
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    id_t = F.schema_of_variant(F.variant_get(v, f"$.{id_field}", "variant"))
-    user_t = F.schema_of_variant(F.variant_get(v, "$.user_id", "variant"))
-    text_t = F.schema_of_variant(F.variant_get(v, "$.text", "variant"))
+    listed = F.from_json(F.concat(F.lit("["), json_text, F.lit(f', "{_CLOSING_MARK}"]')), "array<string>", _STRICT)
+    is_obj = F.coalesce((F.get(listed, F.lit(1)) == _CLOSING_MARK) & json_text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    v = F.from_json(json_text, f"`{id_field}` variant, user_id variant, text variant", _STRICT)
+    id_t, user_t, text_t = (F.schema_of_variant(v[name]) for name in (id_field, "user_id", "text"))
     reason = (
         F.when(~is_obj, F.lit(REASON_NOT_JSON))
         .when(F.coalesce(id_t != "BIGINT", F.lit(True)), F.lit(REASON_BAD_ID))
@@ -46,9 +47,9 @@ def decode_post_json(json_text: Column, id_field: str = ID_FIELD) -> Column:
     )
     ok = reason.isNull()
     return F.struct(
-        F.when(ok, F.variant_get(v, f"$.{id_field}", "bigint")).alias("post_id"),
-        F.when(ok, F.variant_get(v, "$.user_id", "string")).alias("user_id"),
-        F.when(ok, F.variant_get(v, "$.text", "string")).alias("text"),
+        F.when(ok, F.variant_get(v[id_field], "$", "bigint")).alias("post_id"),
+        F.when(ok, F.variant_get(v["user_id"], "$", "string")).alias("user_id"),
+        F.when(ok, F.variant_get(v["text"], "$", "string")).alias("text"),
         reason.alias("reason"),
     )
 

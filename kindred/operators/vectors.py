@@ -59,10 +59,10 @@ def mean_vectors(df: DataFrame, key: str, col: str = "embedding") -> DataFrame:
     )
 
 
-def author_profiles(vectors: DataFrame) -> DataFrame:
-    """One profile per author: the normalised mean of their post vectors."""
+def author_profiles(vectors: DataFrame, as_float: bool = True) -> DataFrame:
+    """One profile per author: the normalised mean of their post vectors, stored as float unless ``as_float`` is false."""
     m = mean_vectors(vectors, "user_id")
-    return with_unit_vector(m, "mean", "profile").select("user_id", F.col("n").alias("n_posts"), "profile")
+    return with_unit_vector(m, "mean", "profile", as_float).select("user_id", F.col("n").alias("n_posts"), "profile")
 
 
 def score_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

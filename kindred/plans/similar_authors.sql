@@ -6,7 +6,7 @@ means AS (SELECT user_id, i, avg(x) AS m FROM el GROUP BY user_id, i),
 prof AS (SELECT user_id, list(m ORDER BY i) AS v FROM means GROUP BY user_id),
 normed AS (SELECT user_id, v, sqrt(list_dot_product(v, v)) AS n FROM prof),
 profiles AS (
-    SELECT user_id, CAST(CAST(list_transform(v, lambda x: CASE WHEN n = 0 THEN 0.0 ELSE x / n END) AS FLOAT[]) AS DOUBLE[]) AS v
+    SELECT user_id, list_transform(v, lambda x: CASE WHEN n = 0 THEN 0.0 ELSE x / n END) AS v
     FROM normed
 ),
 pn AS (SELECT user_id, v, sqrt(list_dot_product(v, v)) AS n FROM profiles),
