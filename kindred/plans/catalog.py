@@ -19,6 +19,9 @@ JOBS: dict[str, Job] = {
     "rank_pairs": recommend_jobs.rank_pairs,
     "recommend_from_embeddings": recommend_jobs.recommend_from_embeddings,
     "recommendation_coverage": recommend_jobs.recommendation_coverage,
+    "engagement_history": recommend_jobs.engagement_history,
+    "backtest_recommendations": recommend_jobs.backtest_recommendations,
+    "refine_recommendations": recommend_jobs.refine_recommendations,
     "lsh_bucket": pair_jobs.lsh_bucket,
     "bucket_occupancy": pair_jobs.bucket_occupancy,
     "bucket_pair_profile": pair_jobs.bucket_pair_profile,
@@ -48,6 +51,7 @@ JOBS: dict[str, Job] = {
     "lookup_posts": store_jobs.lookup_posts,
     "compact_pair_log": store_jobs.compact_pair_log,
     "pair_log_quality": store_jobs.pair_log_quality,
+    "trace_posts": store_jobs.trace_posts,
     "normalize_vectors": vector_jobs.normalize_vectors,
     "check_vectors": vector_jobs.check_vectors,
     "author_profile_vectors": vector_jobs.author_profile_vectors,

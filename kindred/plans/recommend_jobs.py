@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import history as H
 from ..operators import likes as L
 from ..operators import recommend as R
+from ..operators import refine
 from ..settings import materialize
 from ..sources.feed import feed_posts
 from ..sources.tables import read_table
@@ -89,6 +91,28 @@ def recommend_from_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.recommend_for_seed_edges(seeds, edges)
 
 
+def _feed_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_posts(read_table(spark, tables_dir, "feed_lines"), with_text=False).select("post_id", "user_id")
+
+
+def engagement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shown post with the like it led to, if any, and the likes known when it was shown."""
+    likes, shown = (read_table(spark, tables_dir, name) for name in ("like_events", "feed_impressions"))
+    return H.engagement_history(_feed_authors(spark, tables_dir), likes, shown)
+
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, how many viewers liked an author whom they would have been recommended that morning."""
+    likes, pairs = (read_table(spark, tables_dir, name) for name in ("like_events", "pair_log"))
+    return H.backtest(_feed_authors(spark, tables_dir), likes, pairs)
+
+
+def refine_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every viewer's recommended authors in the order of a model learned from past likes and impressions."""
+    likes, shown, pairs = (read_table(spark, tables_dir, name) for name in ("like_events", "feed_impressions", "pair_log"))
+    return refine.refine_recommendations(_feed_authors(spark, tables_dir), likes, shown, pairs)
+
+
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the like-seeded recommendations reach: viewers with a like,
     with a seed in the feed, with at least one recommended author and with a
