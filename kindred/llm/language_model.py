@@ -48,7 +48,9 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tail = eight_bytes(buffer)[starts + np.maximum(lengths - 3, 0)] & low_bytes(np.minimum(lengths, 3))
     kinds = np.uint64(1) + (tail * MIX >> np.uint64(32)) % np.uint64(SHARED_KINDS)
     ends = np.searchsorted(owner, np.arange(len(texts)), "right")
-    return (np.insert(word_hashes(buffer, starts, lengths).view(np.int64), ends, END), np.insert(kinds.astype(np.int64), ends, END),
+    # Hashes take the bytes after a word's end for zeros, so words that end in zeros differ by their length alone.
+    hashes = word_hashes(buffer, starts, lengths) + lengths.astype(np.uint64) * MIX
+    return (np.insert(hashes.view(np.int64), ends, END), np.insert(kinds.astype(np.int64), ends, END),
             np.insert(owner, ends, np.arange(len(texts))))
 
 

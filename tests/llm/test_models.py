@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from kindred.llm import packing, quality, toxicity
+from kindred.llm import language_model, packing, quality, toxicity
 
 
 def made_up_rows(n=400):
@@ -72,3 +72,9 @@ def test_workers_need_no_installation(tmp_path):
     root = str(Path(__file__).resolve().parents[2])
     run = subprocess.run([sys.executable, "-c", WITHOUT_PACKAGE, root], cwd=tmp_path, capture_output=True, text=True, timeout=600)
     assert "rows [True, True, True, True, True, True, True, True, True, True]" in run.stdout, run.stderr[-3000:]
+
+
+def test_words_of_zero_bytes_are_words_of_their_own():
+    words, _, owner = language_model.tokens_of([b"a a\0 \0 \0\0", b"a"])
+    assert len(set(words[owner == 0].tolist())) == 5  # the end is the fifth
+    assert words[0] == words[-2]

@@ -225,6 +225,24 @@ def test_a_notice_is_removed_on_a_large_host_too(spark, monkeypatch):
     assert found == {i: (twice[3:-4] + " " if i in (1, 2) else "") + t for i, t in enumerate(own)}
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2 id="search">Search</h2><p id="comments">All</p>', "Search All"),
+        ('<p class="share-price">The price</p>', "The price"),
+        ("<p title=it's>One</p><p>two</p><p title='a > b'>it's</p>", "One two it's"),
+        ('<a href="x" title = "a > b">one</a> <img alt=">">two', "one two"),
+        ('<p>a</p><div class="cookie-notice">ok</div><div id="site-header">top</div><div class="x ad-300x250">buy</div>', "a"),
+        ('<p>a</p><ul id="comments"><li>b</li></ul><article class="comment odd"><p>c</p></article><div role="search">d</div>', "a"),
+        ("<p>a = b</p><p>1 < 2 and 3 > 2</p>", "a = b 1 < 2 and 3 > 2"),
+    ],
+)
+def test_markup_that_looks_like_boilerplate(markup, text):
+    """Made-up elements, as they stand in a marked article."""
+    assert " ".join(pages.read_page(page(f"<article>{markup}</article>")).blocks) == text
+
+
 def test_page_languages(spark):
     draw = random.Random(9)
     say = {"aa": lambda: " ".join("".join(draw.choices("abcd", k=5)) for _ in range(30)), "bb": lambda: " ".join("".join(draw.choices("wxyz", k=5)) for _ in range(30))}
