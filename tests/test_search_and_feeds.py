@@ -8,6 +8,7 @@ import pytest
 
 from kindred.operators import feed as FD
 from kindred.operators import similarity as SIM
+from kindred.plans import vector_jobs
 from kindred.sources.feed import feed_posts
 
 from .conftest import tables
@@ -26,6 +27,15 @@ def test_approx_pairs_recall_and_no_false_pairs(spark, sf):
         assert len(set(found)) / len(exact) >= 0.9
 
 
+def copies_rows(df) -> bool:
+    """Whether the plan multiplies rows, as it would to send a vector to several groups."""
+    return "Generate" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exhaustive_pairs_do_not_copy_vectors(spark):
+    assert not copies_rows(vector_jobs.exact_similar_pairs(spark, tables("sf0.001")))
+
+
 def test_exhaustive_pairs_match_numpy(spark):
     rng = np.random.RandomState(3)
     m = rng.standard_normal((60, 8)).astype(np.float32)
