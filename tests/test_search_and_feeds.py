@@ -56,6 +56,10 @@ def test_exhaustive_pairs_match_numpy(spark):
     assert got == want
 
 
+def test_knn_does_not_copy_vectors(spark):
+    assert not copies_rows(vector_jobs.knn_l2(spark, tables("sf0.001")))
+
+
 def test_knn_matches_numpy(spark):
     rng = np.random.RandomState(5)
     m = rng.standard_normal((50, 6)).astype(np.float32)
