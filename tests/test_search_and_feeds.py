@@ -40,6 +40,10 @@ def test_recall_does_not_copy_vectors(spark):
     assert not copies_rows(vector_jobs.lsh_recall(spark, tables("sf0.001")))
 
 
+def test_approx_pairs_do_not_copy_vectors(spark):
+    assert not copies_rows(vector_jobs.approx_similar_pairs(spark, tables("sf0.001")))
+
+
 def test_exhaustive_pairs_match_numpy(spark):
     rng = np.random.RandomState(3)
     m = rng.standard_normal((60, 8)).astype(np.float32)
