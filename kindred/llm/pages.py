@@ -1,14 +1,17 @@
-"""Main text of web pages: by their markup, and by what repeats on a host where the markup does not tell.
+"""Main text of web pages: by their markup, and by what repeats on their host.
 
 Menus, adverts, forms and the like are recognised by their elements and class
-names.  If a page marks its article, the rest of the page is dropped.  The
-text blocks of other pages go to their host, a large one in groups of pages: the
-words of a group are joined to one stream, a suffix array brings equal stretches
-together, and their page counts are summed over the groups.  Stretches found on
-several pages of the host are removed.  What is left of each page are its own runs.
-
-Repetition alone cannot decide for pages with a marked article: their adverts
-and menus may be unique, and articles may quote the same passage.
+names.  If a page marks its article, the rest of the page is left out.  The text
+left out of articles, and all text of pages that mark none, goes to its host, a
+large one in groups of pages: the words of a group are joined to one stream, a
+suffix array brings equal stretches together, and their page counts are summed
+over the groups.  Stretches found on several pages belong to the host.
+
+Pages without a marked article lose these stretches; what is left are their own
+runs.  A marked article loses the blocks that consist of such stretches only, if
+they are no paragraphs, headings and the like: a notice that the host shows
+elsewhere, pasted between two paragraphs.  Paragraphs stay whatever repeats them,
+as adverts and footers may quote an article, and articles each other.
 """
 
 from __future__ import annotations
@@ -48,19 +51,26 @@ MAIN_NAMES = frozenset("main articlebody".split())
 NEVER_NAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 #: Elements whose id tells what they are; other ids are targets of links.
 CONTAINERS = frozenset("div section ul ol dl table".split())
+#: Elements whose text is the article's own; other blocks of an article may be its host's.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
 #: Words a stretch needs to count as repeated; the end of a block counts as a word.
 REPEATED_WORDS = 8
 #: Pages a stretch must be on.
 REPEATED_PAGES = 3
 #: Pages of one host whose stretches are counted at once, about.
 HOST_PAGES = 512
+#: Bits of the filter that tells which articles may have a block of their host's.
+FILTER_BITS = 1 << 24
 
 
 @dataclass
 class PageText:
-    """Blocks inside the marked article, or all blocks if nothing is marked; the language the page declares."""
+    """Blocks inside the marked article, or all blocks if nothing is marked; the numbers of those in a marked article
+    that are no prose; what is left out beside a marked article; the language the page declares."""
 
     blocks: list[str] = field(default_factory=list)
+    doubtful: list[int] = field(default_factory=list)
+    left_out: list[str] = field(default_factory=list)
     marked: bool = False
     language: str | None = None
 
@@ -82,23 +92,34 @@ def is_unwanted(name: str, found: dict[str, str]) -> bool:
 
 def read_page(html: str) -> PageText:
     """Text blocks of a page without markup, scripts and the parts that are no article."""
-    inside, outside, page = [], [], PageText()
+    inside, outside, unwanted_text, page = [], [], [], PageText()
     run: list[str] = []
+    skipped_run: list[str] = []
     depth = 0  # open main elements
     skipped, nested = "", 0  # the element being skipped, and how many of its name are open
+    holder = ""  # the element that the current block began in
 
     def close() -> None:
         text = " ".join(unescape("".join(run)).split())
         run.clear()
         if text:
+            if depth and holder not in PROSE:
+                page.doubtful.append(len(inside))
             (inside if depth else outside).append(text)
 
+    def close_skipped() -> None:
+        text = " ".join(unescape("".join(skipped_run)).split())
+        skipped_run.clear()
+        if text:
+            unwanted_text.append(text)
+
     at = 0
     for tag in MARKUP.finditer(html):
-        if not skipped:
-            run.append(html[at : tag.start()])
+        (skipped_run if skipped else run).append(html[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
+        if skipped and name and name not in INLINE:
+            close_skipped()
         if not name:
             continue
         closing, void = bool(tag[2]), name in VOID or tag[4].endswith("/")
@@ -123,16 +144,18 @@ def read_page(html: str) -> PageText:
                 run.append(" ")
             else:
                 close()
+                holder = "" if closing else name
         if unwanted and not closing and not void:
             close()
             skipped, nested = name, 1
         elif name in ("article", "main"):
             depth = max(depth + (-1 if closing else 1), 0)
-    if not skipped:
-        run.append(html[at:])
+    (skipped_run if skipped else run).append(html[at:])
     close()
+    close_skipped()
     page.marked = bool(inside)
     page.blocks = inside or outside
+    page.left_out = outside + unwanted_text if inside else []
     return page
 
 
@@ -192,6 +215,42 @@ def own_runs(pages: list[list[str]], repeated: np.ndarray) -> list[str]:
     return out
 
 
+def end_to_end(block: str) -> np.ndarray:
+    """Hashes of the stretches that make up a block, the last one overlapping; none for a block of fewer words."""
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in block.split()], np.uint64)
+    last = len(hashes) - REPEATED_WORDS
+    return stretch_hashes(hashes)[[*range(0, last, REPEATED_WORDS), last]] if last >= 0 else np.zeros(0, np.int64)
+
+
+def without_host_blocks(blocks: list[str], doubtful: list[int], repeated: np.ndarray) -> str:
+    """An article without the ``doubtful`` blocks that consist of ``repeated`` stretches; one that would be left empty keeps everything."""
+    made_of = {i: end_to_end(blocks[i]) for i in doubtful}
+    gone = {i for i, own in made_of.items() if len(own) and np.isin(own, repeated).all()}
+    return " ".join([b for i, b in enumerate(blocks) if i not in gone] or blocks)
+
+
+def may_be_of_host(pages: list[list[str]], bits: np.ndarray) -> np.ndarray:
+    """Which pages have a block whose first and last stretch are both in the filter ``bits``."""
+    split = [(i, words) for i, blocks in enumerate(pages) for words in (b.split() for b in blocks) if len(words) >= REPEATED_WORDS]
+    found = np.zeros(len(pages), bool)
+    if split:
+        edges = [xxhash.xxh64_intdigest(w) for _, words in split for w in (*words[:REPEATED_WORDS], *words[-REPEATED_WORDS:])]
+        at = stretch_hashes(np.array(edges, np.uint64))[::REPEATED_WORDS] & (FILTER_BITS - 1)
+        known = (bits[at >> 6] >> (at & 63) & 1).reshape(-1, 2).all(axis=1)
+        found[np.array([i for i, _ in split])[known]] = True
+    return found
+
+
+def filter_of(stretches: DataFrame) -> np.ndarray:
+    """A filter of fixed size with one bit for each stretch; the bits are combined by Spark."""
+    bit = F.expr("shiftleft(1L, cast(stretch_ & 63 as int))").alias("bit")
+    words = stretches.select(F.shiftright(F.col("stretch_").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("word"), bit)
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id, url, text, language)`` for every page: its article as one line of text, and the language it declares.
 
@@ -200,15 +259,35 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     fields = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html_"))
     schema = fields.select(*fields.columns[:2], F.lit("").alias("text"), F.lit(None).cast("string").alias("language")).schema
+    blocks = fields.select(*fields.columns[:2], F.lit(None).cast("array<string>").alias("text"))
+    around_schema = blocks.schema
+    open_schema = blocks.select("*", F.lit(None).cast("string").alias("language"), *[F.lit(None).cast("array<bigint>").alias(c) for c in ("doubtful_", "asked_")]).schema
 
-    def parse(batches: Iterator[pa.RecordBatch], marked: bool) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[PageText]]]:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                found = [read_page(h or "") for h in part.column("html_").to_pylist()]
-                want = pa.array([(f.marked or not f.blocks) == marked for f in found], pa.bool_())
-                texts = pa.array([" ".join(f.blocks) for f in found]) if marked else pa.array([f.blocks for f in found], pa.list_(pa.string()))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts, pa.array([f.language for f in found], pa.string())], names=schema.names).filter(want)
+                yield part, [read_page(h or "") for h in part.column("html_").to_pylist()]
+
+    def host_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in read(batches):
+            texts = pa.array([f.left_out if f.marked else f.blocks for f in found], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], names=around_schema.names)
+
+    def parse(batches: Iterator[pa.RecordBatch], settled: bool) -> Iterator[pa.RecordBatch]:
+        for part, found in read(batches):
+            doubtful = [[f.blocks[i] for i in f.doubtful] if f.marked else [] for f in found]
+            suspect = may_be_of_host(doubtful, bits)
+            want = pa.array([(f.marked and not s or not f.blocks) == settled for f, s in zip(found, suspect)], pa.bool_())
+            languages = pa.array([f.language for f in found], pa.string())
+            if settled:
+                columns = [pa.array([" ".join(f.blocks) for f in found], pa.string()), languages]
+            else:
+                # Both are null for pages without a marked article, whose stretches are known from counting.
+                numbers = [f.doubtful if s else None for f, s in zip(found, suspect)]
+                asked = [np.concatenate([end_to_end(b) for b in own]) if s else None for own, s in zip(doubtful, suspect)]
+                columns = [pa.array([f.blocks for f in found], pa.list_(pa.string())), languages, *(pa.array(c, pa.list_(pa.int64())) for c in (numbers, asked))]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=(schema if settled else open_schema).names).filter(want)
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         _, hashes, page = words_of([list(b) for b in group["text"]])
@@ -219,14 +298,26 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         return found.assign(host_=group["host_"].iat[0], part_=group["part_"].iat[0])
 
     def compare(group: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-        return group.assign(text=own_runs([list(b) for b in group["text"]], repeated["stretch_"].to_numpy(np.int64)))[schema.names]
-
-    settled = fields.mapInArrow(lambda batches: parse(batches, True), schema)
-    blocks = fields.select(fields.columns[0], fields.columns[1], F.lit(None).cast("array<string>").alias("text"), F.lit(None).cast("string").alias("language")).schema
-    open_ = materialize(fields.mapInArrow(lambda batches: parse(batches, False), blocks).withColumn("host_", host_of(url_col)))
-    sizes = open_.groupBy("host_").agg(F.ceil(F.count("*") / HOST_PAGES).alias("parts_"))
-    dealt = open_.join(sizes, "host_").withColumn("part_", F.pmod(F.xxhash64(id_col, url_col), F.col("parts_")))
-    counted = materialize(dealt.groupBy("host_", "part_").applyInPandas(count, "host_ string, part_ bigint, stretch_ bigint, pages_ bigint"))
+        stretches, article = repeated["stretch_"].to_numpy(np.int64), group["doubtful_"].notna().to_numpy()
+        blocks = [list(b) for b in group["text"]]
+        runs = iter(own_runs([b for b, a in zip(blocks, article) if not a], stretches))
+        return group.assign(text=[without_host_blocks(b, d, stretches) if a else next(runs) for b, d, a in zip(blocks, group["doubtful_"], article)])[schema.names]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Rows with their host and its group of pages."""
+        return (rows.withColumn("host_", host_of(url_col)).join(F.broadcast(large), "host_", "left").fillna(1, ["parts_"])
+                .withColumn("part_", F.pmod(F.xxhash64(id_col, url_col), F.col("parts_"))))
+
+    # At most one row for every HOST_PAGES pages.
+    large = fields.groupBy(host_of(url_col).alias("host_")).agg(F.ceil(F.count("*") / HOST_PAGES).alias("parts_")).where("parts_ > 1")
+    around = dealt(fields.mapInArrow(host_text, around_schema)).where(F.size("text") > 0)
+    counted = materialize(around.groupBy("host_", "part_").applyInPandas(count, "host_ string, part_ bigint, stretch_ bigint, pages_ bigint"))
     often = counted.groupBy("host_", "stretch_").agg(F.sum("pages_").alias("all_")).where(F.col("all_") >= REPEATED_PAGES)
-    repeated = counted.join(often, ["host_", "stretch_"], "left_semi").groupBy("host_", "part_")
-    return settled.union(dealt.groupBy("host_", "part_").cogroup(repeated).applyInPandas(compare, schema))
+    bits = filter_of(often)
+    settled = fields.mapInArrow(lambda batches: parse(batches, True), schema)
+    open_ = materialize(dealt(fields.mapInArrow(lambda batches: parse(batches, False), open_schema)))
+    unmarked = open_.where(F.col("asked_").isNull()).select("host_", "part_").distinct()
+    own = counted.join(unmarked, ["host_", "part_"], "left_semi").select("host_", "part_", "stretch_")
+    asked = own.union(open_.select("host_", "part_", F.explode("asked_"))).distinct()
+    repeated = asked.join(often, ["host_", "stretch_"], "left_semi").groupBy("host_", "part_")
+    return settled.union(open_.groupBy("host_", "part_").cogroup(repeated).applyInPandas(compare, schema))

@@ -214,6 +214,19 @@ def test_page_text(spark):
     assert found == {0: "Té a bc & d e", 1: "", 2: "", **{i + 3: t for i, t in enumerate(own)}}
 
 
+@pytest.mark.parametrize("host_pages", [512, 4])
+def test_a_marked_article_loses_what_its_host_shows_elsewhere(spark, monkeypatch, host_pages):
+    monkeypatch.setattr(pages, "HOST_PAGES", host_pages)
+    own = [" ".join(f"own{i}x{j}" for j in range(20)) for i in range(30)]
+    notice = "This shop is closed on all days of the coming week and opens again on the first of May"
+    quote = "<p>All of these articles quote the same sentence of more than eight words</p>"
+    html = [page(f'<div class="notice">{notice}</div><article><p>{t}</p>{quote}</article>') for t in own[:-2]]
+    html += [page(f"<article><p>{t}</p><div>{notice}</div>{quote}<div>{notice} {t}</div><p>{notice}</p></article>") for t in own[-2:]]
+    rows = spark.createDataFrame([(i, "http://h.example/x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract_text(rows).collect()}
+    assert found == {i: f"{t} {quote[3:-4]}" + (f" {notice} {t} {notice}" if i >= 28 else "") for i, t in enumerate(own)}
+
+
 def test_a_notice_is_removed_on_a_large_host_too(spark, monkeypatch):
     monkeypatch.setattr(pages, "HOST_PAGES", 4)
     own = [" ".join(f"own{i}x{j}" for j in range(20)) for i in range(60)]
